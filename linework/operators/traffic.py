@@ -59,6 +59,7 @@ def phone_traffic_top_k_per_bucket(records: DataFrame, k: int = 10) -> DataFrame
                   .select("bucket", "rank", "phone", "total", "up", "down"))
 
 
-# Sort order of the traffic sort: upload ascending, download descending, then phone and
-# record_id ascending so the order is total.
-TRAFFIC_SORT_ORDER = [F.asc("up"), F.desc("down"), F.asc("phone"), F.asc("record_id")]
+def traffic_sort_order():
+    """Sort order of the traffic sort: upload ascending, download descending, then phone and
+    record_id ascending so the order is total."""
+    return [F.asc("up"), F.desc("down"), F.asc("phone"), F.asc("record_id")]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.operators import friends, logs, orders, recommend, traffic
-from linework.operators.traffic import TRAFFIC_SORT_ORDER
+from linework.operators.traffic import traffic_sort_order
 from linework.session import durable
 from linework.sources import parse
 from linework.sources.textio import (
@@ -77,8 +77,8 @@ def phone_traffic_sort_job(traffic_lines: DataFrame, output_path: str,
     _write_quarantine(parse.quarantine(parsed, "record_id", "source_file", "line"), quarantine_path)
     records = (parse.valid(parsed)
                .select("record_id", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total")))
-    ranged = durable(records.repartitionByRange(*TRAFFIC_SORT_ORDER)
-                     .sortWithinPartitions(*TRAFFIC_SORT_ORDER))
+    order = traffic_sort_order()
+    ranged = durable(records.repartitionByRange(*order).sortWithinPartitions(*order))
     counts = sorted((r["pid"], r["n"]) for r in
                     ranged.groupBy(F.spark_partition_id().alias("pid"))
                     .agg(F.count(F.lit(1)).alias("n")).collect())
