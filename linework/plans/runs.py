@@ -287,3 +287,116 @@ def interaction_line_validation(spark: SparkSession, tables_dir: str) -> DataFra
 def friend_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _t(spark, tables_dir, "friend_lists", "line_id", "line")
     return parse.quarantine(parse.parse_friend_lists(lines), "line_id", "line")
+
+
+# ---------------------------------------------------------------- approximate answers
+
+def approx_distinct_ips_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.approx import approx_distinct_per_group, utc_day
+
+    keyed = logs.keyed_access_lines(_t(spark, tables_dir, "access_lines", "line_id", "ingested_at", "line"),
+                                    "ingested_at")
+    return approx_distinct_per_group(keyed.withColumn("day", utc_day("ingested_at")), "day", "ip",
+                                     "distinct_ips")
+
+
+def approx_heavy_hitter_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.approx import heavy_hitters
+
+    keyed = logs.keyed_access_lines(_t(spark, tables_dir, "access_lines", "line_id", "line"))
+    return heavy_hitters(keyed, "ip").select("ip", "est_hits")
+
+
+def approx_phone_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.approx import phone_total_quantiles
+
+    return phone_total_quantiles(_traffic_records(spark, tables_dir))
+
+
+def approx_order_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.approx import approx_quantiles
+
+    return approx_quantiles(_order_records(spark, tables_dir), "price",
+                            (0.01, 0.25, 0.5, 0.75, 0.99), out="price").select("q", "price")
+
+
+def approx_distinct_users_per_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.approx import approx_distinct_per_group
+
+    lines = _t(spark, tables_dir, "interaction_lines", "byte_offset", "line")
+    kept = parse.valid(parse.parse_interactions(lines))
+    return approx_distinct_per_group(kept, "item_id", "user_id", "users", rsd=0.01)
+
+
+def approx_similar_items_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.similarity import similar_items
+
+    return similar_items(_prefs(spark, tables_dir).select("item_id", "user_id"))
+
+
+def learned_item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.factor import learned_recommendations
+
+    return learned_recommendations(_prefs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- iterative graph queries
+
+def friend_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.graph import connected_components, graph_nodes
+
+    lists = _friend_lists(spark, tables_dir)
+    edges = friends.friend_edges(lists)
+    comps = connected_components(graph_nodes(lists, edges), edges)
+    return comps.select(F.col("node").alias("person"), "component", "size")
+
+
+def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.operators.graph import graph_nodes, pagerank
+
+    lists = _friend_lists(spark, tables_dir)
+    edges = friends.friend_edges(lists)
+    return pagerank(graph_nodes(lists, edges), edges).select(F.col("node").alias("person"), "rank")
+
+
+def friend_hop_distances(spark: SparkSession, tables_dir: str, seed: str = "star1") -> DataFrame:
+    from linework.operators.graph import graph_nodes, hop_distances
+
+    lists = _friend_lists(spark, tables_dir)
+    edges = friends.friend_edges(lists)
+    return hop_distances(graph_nodes(lists, edges), edges, seed).select(
+        F.col("node").alias("person"), F.col("hops").cast("int").alias("hops"))
+
+
+# ---------------------------------------------------------------- ingest and incremental merges
+
+def traffic_records_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans.ingest import traffic_records_ingest as ingest
+
+    out = scratch_path(spark, "traffic-ingest")
+    return ingest(_t(spark, tables_dir, "traffic_lines"), f"{out}/records", f"{out}/quarantine")
+
+
+def order_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans.ingest import order_lines_ingest as ingest
+
+    out = scratch_path(spark, "order-ingest")
+    return ingest(_t(spark, tables_dir, "order_lines"), f"{out}/lines", f"{out}/quarantine")
+
+
+def access_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans.ingest import access_lines_ingest as ingest
+
+    return ingest(_t(spark, tables_dir, "access_lines"), scratch_path(spark, "access-ingest"))
+
+
+def ip_hits_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans.incremental import ip_hits_incremental_merge as merge
+
+    return merge(_t(spark, tables_dir, "access_lines"), scratch_path(spark, "ip-hits-merge"))
+
+
+def phone_traffic_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.plans.incremental import phone_traffic_totals_upsert as upsert
+
+    return upsert(_t(spark, tables_dir, "traffic_lines"), scratch_path(spark, "traffic-upsert"))
