@@ -400,3 +400,86 @@ def phone_traffic_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     from linework.plans.incremental import phone_traffic_totals_upsert as upsert
 
     return upsert(_t(spark, tables_dir, "traffic_lines"), scratch_path(spark, "traffic-upsert"))
+
+
+# ---------------------------------------------------------------- streams over a table folder
+
+def _stream_source(spark: SparkSession, tables_dir: str, name: str):
+    from linework.sources.tables import table_path
+    from linework.streaming.streams import read_stream
+
+    return read_stream(spark, table_path(tables_dir, name) + "*")
+
+
+def _await(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+CATCH_UP = {"availableNow": True}
+
+
+def streaming_ip_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-ip-hits")
+    _await(streams.start_ip_hits(_stream_source(spark, tables_dir, "access_lines"), f"{out}/table",
+                                 f"{out}/checkpoint", CATCH_UP))
+    return streams.read_ip_hits(spark, f"{out}/table")
+
+
+def streaming_ip_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-hourly")
+    _await(streams.start_hourly_hits(_stream_source(spark, tables_dir, "access_lines"), f"{out}/table",
+                                     f"{out}/checkpoint", CATCH_UP))
+    return streams.read_hourly_hits(spark, f"{out}/table").select("ip", "window_start", "hits")
+
+
+def streaming_late_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-late")
+    _await(streams.start_late_lines(_stream_source(spark, tables_dir, "access_lines"), f"{out}/table",
+                                    f"{out}/checkpoint", CATCH_UP))
+    return streams.read_late_lines(spark, f"{out}/table")
+
+
+def streaming_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-dates")
+    _await(streams.start_distinct_dates(_stream_source(spark, tables_dir, "app_log_lines"),
+                                        f"{out}/table", f"{out}/checkpoint", CATCH_UP))
+    return streams.read_distinct_dates(spark, f"{out}/table")
+
+
+def streaming_phone_traffic_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-traffic")
+    _await(*streams.start_traffic_totals(_stream_source(spark, tables_dir, "traffic_lines"),
+                                         f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint",
+                                         CATCH_UP))
+    return streams.read_traffic_totals(spark, f"{out}/table").select("phone", "up", "down", "total")
+
+
+def streaming_dedup_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-records")
+    _await(streams.start_dedup_interactions(_stream_source(spark, tables_dir, "interaction_lines"),
+                                            f"{out}/table", f"{out}/checkpoint", CATCH_UP))
+    return spark.read.parquet(f"{out}/table")
+
+
+def streaming_item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from linework.streaming import streams
+
+    out = scratch_path(spark, "stream-recommend")
+    _await(streams.start_recommendations(_stream_source(spark, tables_dir, "interaction_lines"),
+                                         f"{out}/table", f"{out}/checkpoint", CATCH_UP))
+    return streams.read_recommendations(spark, f"{out}/table")

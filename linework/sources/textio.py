@@ -107,3 +107,13 @@ def committed(spark: SparkSession, path: str) -> bool:
     so a folder without it holds a partial result and is never read as complete.
     """
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when ``path`` does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
