@@ -325,7 +325,7 @@ def approx_distinct_users_per_item(spark: SparkSession, tables_dir: str) -> Data
 
     lines = _t(spark, tables_dir, "interaction_lines", "byte_offset", "line")
     kept = parse.valid(parse.parse_interactions(lines))
-    return approx_distinct_per_group(kept, "item_id", "user_id", "users", rsd=0.01)
+    return approx_distinct_per_group(kept, "item_id", "user_id", "users")
 
 
 def approx_similar_items_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
