@@ -146,3 +146,16 @@ def interaction_repeat_report(parsed: DataFrame) -> DataFrame:
     return (parsed.groupBy(F.col("text").alias("line"))
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
             .where(F.col("copies") > 1))
+
+
+def user_item_pairs(prefs: DataFrame) -> DataFrame:
+    """(user_id, item_a, item_b): every ordered pair of a user's items, an item with itself too.
+
+    Built from the half with item_a <= item_b plus its mirror, so the self-join emits each
+    unordered pair once.
+    """
+    half = pairs_within_groups(prefs.select("user_id", "item_id"), "user_id", "item_id",
+                               left_name="item_a", right_name="item_b", strict=False)
+    mirror = half.where(F.col("item_a") != F.col("item_b")).select(
+        "user_id", F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"))
+    return half.unionByName(mirror)
