@@ -50,11 +50,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
+             max_iter: int = 200, checkpoint_every: int = 1) -> DataFrame:
     """(node, rank): the PageRank vector (sum 1), dangling rank spread over all nodes.
 
-    Iterates until no node's rank changes by more than ``tol`` relative to its value.
+    Iterates until no node's rank changes by more than ``tol`` relative to its value. Each
+    round's ranks are cached; every ``checkpoint_every`` rounds they are checkpointed, which
+    bounds the lineage a lost executor has to replay.
     """
     nodes = durable(nodes.select("node"))
     n = nodes.count()
@@ -65,18 +67,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     state = durable(nodes.join(out, "node", "left")
                     .select("node", F.coalesce("out", F.lit(0)).alias("out"),
                             F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iter):
-        dangling = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    dangling = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    for step in range(max_iter):
         contrib = (links.join(state.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = durable(state.join(contrib, "node", "left")
-                      .select("node", "out",
-                              (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                              F.col("rank").alias("old")))
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        new = (state.join(contrib, "node", "left")
+               .select("node", "out",
+                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+                       F.col("rank").alias("old")))
+        new = durable(new) if step % checkpoint_every == checkpoint_every - 1 else new.cache()
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                        F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("dangling")).first()
+        dangling = stats["dangling"] or 0.0
+        state.unpersist()
         state = new.drop("old")
-        if delta is not None and delta < tol:
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return state.select("node", "rank")
 
