@@ -10,13 +10,15 @@ the sum of all committed deltas; each delta holds only the keys that batch chang
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators.approx import utc_day
 from linework.operators.logs import keyed_access_lines
 from linework.sources import parse
-from linework.sources.textio import committed
+from linework.sources.textio import committed, remove_own_folder
 
 
 def _batch_dir(root: str, batch: str) -> str:
@@ -40,6 +42,17 @@ def _apply_batches(spark: SparkSession, root: str, batches, new_rows, id_col: st
     return done
 
 
+def _staged(df: DataFrame, root: str, batch_col: str):
+    """Write ``df`` once, partitioned by ``batch_col``, so each batch scans only its partition.
+
+    Returns the staged frame and its folder, a new one for this run; the run removes it when
+    all batches are applied.
+    """
+    path = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    df.write.partitionBy(batch_col).parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
 def _deltas(spark: SparkSession, root: str, done) -> DataFrame:
     return spark.read.parquet(*[_batch_dir(root, b) + "/delta" for b in done])
 
@@ -50,11 +63,13 @@ def ip_hits_incremental_merge(access: DataFrame, root: str) -> DataFrame:
     Returns (ip, hits, last_ingested_at) after every batch has been applied.
     """
     spark = access.sparkSession
-    keyed = keyed_access_lines(access, "ingested_at").withColumn("_day", utc_day("ingested_at"))
-    days = sorted(str(r[0]) for r in keyed.select("_day").distinct().collect())
+    keyed = keyed_access_lines(access, "ingested_at").withColumn(
+        "batch_day", F.date_format(utc_day("ingested_at"), "yyyy-MM-dd"))
+    staged, staging = _staged(keyed, root, "batch_day")
+    days = sorted(str(r[0]) for r in staged.select("batch_day").distinct().collect())
 
     def new_rows(day):
-        return (keyed.where(F.col("_day") == F.lit(day).cast("date"))
+        return (staged.where(F.col("batch_day") == F.lit(day))
                 .select("line_id", "ip", "ingested_at").dropDuplicates(["line_id"]))
 
     def to_delta(ledger):
@@ -62,6 +77,7 @@ def ip_hits_incremental_merge(access: DataFrame, root: str) -> DataFrame:
                                         F.max("ingested_at").alias("last_ingested_at"))
 
     done = _apply_batches(spark, root, days, new_rows, "line_id", to_delta)
+    remove_own_folder(spark, staging)
     return (_deltas(spark, root, done).groupBy("ip")
             .agg(F.sum("hits").cast("bigint").alias("hits"),
                  F.max("last_ingested_at").alias("last_ingested_at")))
@@ -75,10 +91,12 @@ def phone_traffic_totals_upsert(traffic_lines: DataFrame, root: str) -> DataFram
     """
     spark = traffic_lines.sparkSession
     parsed = parse.parse_traffic(traffic_lines.select("record_id", "source_file", "line"))
-    days = sorted(r[0] for r in parsed.select("day").distinct().collect() if r[0] is not None)
+    staged, staging = _staged(parsed.withColumn("batch_day", F.coalesce("day", F.lit(""))).drop("day"),
+                              root, "batch_day")
+    days = sorted(str(r[0]) for r in staged.select("batch_day").distinct().collect())
 
     def new_rows(day):
-        batch = parsed.where(F.col("day") == F.lit(day))
+        batch = staged.where(F.col("batch_day") == F.lit(day))
         (parse.quarantine(batch, "record_id", "source_file", "line")
          .write.mode("overwrite").parquet(_batch_dir(root, day) + "/quarantine"))
         return parse.valid(batch).select("record_id", "phone", "up", "down", "source_file")
@@ -88,6 +106,7 @@ def phone_traffic_totals_upsert(traffic_lines: DataFrame, root: str) -> DataFram
                                            F.count_distinct("source_file").alias("files"))
 
     done = _apply_batches(spark, root, days, new_rows, "record_id", to_delta)
+    remove_own_folder(spark, staging)
     return (_deltas(spark, root, done).groupBy("phone")
             .agg(F.sum("up").alias("up"), F.sum("down").alias("down"),
                  F.sum("files").cast("bigint").alias("files"))
