@@ -50,7 +50,7 @@ def _staged(df: DataFrame, root: str, batch_col: str):
     """
     path = f"{root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     df.write.partitionBy(batch_col).parquet(path)
-    return df.sparkSession.read.parquet(path), path
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def _deltas(spark: SparkSession, root: str, done) -> DataFrame:
@@ -91,7 +91,7 @@ def phone_traffic_totals_upsert(traffic_lines: DataFrame, root: str) -> DataFram
     """
     spark = traffic_lines.sparkSession
     parsed = parse.parse_traffic(traffic_lines.select("record_id", "source_file", "line"))
-    staged, staging = _staged(parsed.withColumn("batch_day", F.coalesce("day", F.lit(""))).drop("day"),
+    staged, staging = _staged(parsed.withColumn("batch_day", F.coalesce("day", F.lit("_no_folder"))).drop("day"),
                               root, "batch_day")
     days = sorted(str(r[0]) for r in staged.select("batch_day").distinct().collect())
 

@@ -21,10 +21,9 @@ def traffic_records_ingest(traffic_lines: DataFrame, table_path: str, quarantine
     """Typed (record_id, phone, up, down, day) table partitioned by day folder."""
     parsed = parse.parse_traffic(traffic_lines.select("record_id", "source_file", "line"))
     parse.quarantine(parsed, "record_id", "source_file", "line").write.mode("overwrite").parquet(quarantine_path)
-    _write_days(parse.valid(parsed).select("record_id", "phone", "up", "down", "day"), table_path, "day")
-    spark = traffic_lines.sparkSession
-    return spark.read.parquet(table_path).select("record_id", "phone", "up", "down",
-                                                 F.col("day").cast("string").alias("day"))
+    records = parse.valid(parsed).select("record_id", "phone", "up", "down", "day")
+    _write_days(records, table_path, "day")
+    return traffic_lines.sparkSession.read.schema(records.schema).parquet(table_path)
 
 
 def order_lines_ingest(order_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -47,5 +46,5 @@ def access_lines_ingest(access: DataFrame, table_path: str) -> DataFrame:
              .select("line_id", "log_file", "ingested_at", F.col("text").alias("line"), "ip", "blank",
                      F.regexp_extract("log_file", r"([0-9]{8})[^/]*\z", 1).alias("file_day")))
     _write_days(table, table_path, "file_day")
-    return (access.sparkSession.read.parquet(table_path)
+    return (access.sparkSession.read.schema(table.schema).parquet(table_path)
             .select("line_id", "log_file", "ingested_at", "line", "ip", "blank"))
