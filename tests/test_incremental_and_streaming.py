@@ -76,3 +76,45 @@ def test_stream_survives_restarts_and_resent_files(spark, data_root, tmp_dir):
     shutil.copytree(f"{staged}/part1", f"{source}/part1-again")
     run()
     assert _rows(streams.read_ip_hits(spark, out)) == want
+
+
+def test_late_and_counted_lines_partition_the_stamped_lines(spark, data_root):
+    from linework.plans import runs
+
+    d = os.path.join(data_root, "sf0.001")
+    hourly = runs.streaming_ip_hourly_hits(spark, d)
+    late = runs.streaming_late_access_lines(spark, d)
+    access = read_table(spark, d, "access_lines").dropDuplicates(["line_id"])
+    stamped = streams.stamped_access_lines(access).count()
+    counted = hourly.agg(F.sum("hits")).first()[0]
+    assert counted + late.count() == stamped
+    assert late.count() > 0
+
+
+def test_traffic_and_record_streams_resume_after_a_stop(spark, data_root, tmp_dir):
+    d = os.path.join(data_root, "odd")
+    traffic_lines = read_table(spark, d, "traffic_lines").withColumnRenamed("record_id", "line_id")
+    staged = f"{tmp_dir}/staged"
+    _split_into_files(spark, traffic_lines, staged, 3)
+    source = f"{tmp_dir}/source"
+    os.makedirs(source)
+
+    def run():
+        stream = streams.read_stream(spark, f"{source}/*", max_files_per_trigger=1).withColumnRenamed(
+            "line_id", "record_id")
+        for q in streams.start_traffic_totals(stream, f"{tmp_dir}/out", f"{tmp_dir}/quarantine",
+                                              f"{tmp_dir}/checkpoint", {"availableNow": True}):
+            q.awaitTermination()
+
+    shutil.copytree(f"{staged}/part1", f"{source}/part1")
+    run()
+    for p in (2, 3):
+        shutil.copytree(f"{staged}/part{p}", f"{source}/part{p}")
+    # Made-up replay of an already applied file.
+    shutil.copytree(f"{staged}/part2", f"{source}/part2-replayed")
+    run()
+    lines = read_table(spark, d, "traffic_lines")
+    want = _rows(traffic.phone_traffic_totals(parse.valid(parse.parse_traffic(lines))))
+    assert _rows(streams.read_traffic_totals(spark, f"{tmp_dir}/out").select("phone", "up", "down", "total")) == want
+    rejected = spark.read.parquet(f"{tmp_dir}/quarantine").dropDuplicates(["record_id"])
+    assert rejected.count() == parse.quarantine(parse.parse_traffic(lines), "record_id").count()
