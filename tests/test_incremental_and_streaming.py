@@ -118,3 +118,15 @@ def test_traffic_and_record_streams_resume_after_a_stop(spark, data_root, tmp_di
     assert _rows(streams.read_traffic_totals(spark, f"{tmp_dir}/out").select("phone", "up", "down", "total")) == want
     rejected = spark.read.parquet(f"{tmp_dir}/quarantine").dropDuplicates(["record_id"])
     assert rejected.count() == parse.quarantine(parse.parse_traffic(lines), "record_id").count()
+
+
+def test_closed_hours_are_final_counts(spark, data_root):
+    from linework.plans import runs
+
+    d = os.path.join(data_root, "sf0.01")
+    closed = {(r["ip"], r["window_start"]): r["hits"] for r in runs.streaming_ip_hourly_hits_closed(spark, d).collect()}
+    final = {(r["ip"], r["window_start"]): r["hits"] for r in runs.streaming_ip_hourly_hits(spark, d).collect()}
+    assert closed
+    assert all(final[k] == v for k, v in closed.items())
+    latest_closed = max(k[1] for k in closed)
+    assert all(k in closed for k in final if k[1] < latest_closed)
