@@ -159,3 +159,13 @@ def item_recommendation_job(interaction_lines: DataFrame, output_path: str,
     result = durable(recommend.recommend_top_k(scores, k))
     write_recommendation_lists(result, output_path)
     return result
+
+
+def friend_lists_merged_job(friend_lists: DataFrame, table_path: str,
+                            quarantine_path: str | None = None) -> DataFrame:
+    """Write the merged adjacency table (person, friends, lines); quarantine colon-less lines."""
+    parsed = parse.parse_friend_lists(friend_lists.select("line_id", "line"))
+    _write_quarantine(parse.quarantine(parsed, "line_id", "line"), quarantine_path)
+    merged = friends.friend_lists_merged(parse.valid(parsed))
+    merged.write.mode("overwrite").parquet(table_path)
+    return friend_lists.sparkSession.read.parquet(table_path)

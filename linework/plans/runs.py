@@ -181,7 +181,9 @@ def mutual_friends_of_reciprocal_pairs(spark: SparkSession, tables_dir: str) ->
 
 
 def friend_lists_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return friends.friend_lists_merged(_friend_lists(spark, tables_dir))
+    out = scratch_path(spark, "friend-lists")
+    return jobs.friend_lists_merged_job(_t(spark, tables_dir, "friend_lists", "line_id", "line"),
+                                        f"{out}/merged", f"{out}/quarantine")
 
 
 def friend_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
