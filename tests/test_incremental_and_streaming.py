@@ -130,3 +130,18 @@ def test_closed_hours_are_final_counts(spark, data_root):
     assert all(final[k] == v for k, v in closed.items())
     latest_closed = max(k[1] for k in closed)
     assert all(k in closed for k in final if k[1] < latest_closed)
+
+
+def test_stream_recommendations_refresh_across_batches(spark, data_root, tmp_dir):
+    from linework.operators import recommend as rec
+
+    d = os.path.join(data_root, "sf0.001")
+    lines = read_table(spark, d, "interaction_lines")
+    staged = f"{tmp_dir}/staged"
+    _split_into_files(spark, lines, staged, 3)
+    out, checkpoint = f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"
+    q = streams.start_recommendations(streams.read_stream(spark, f"{staged}/*", max_files_per_trigger=1),
+                                      out, checkpoint, {"availableNow": True})
+    q.awaitTermination()
+    want = _rows(rec.recommend(parse.interaction_records(lines)))
+    assert _rows(streams.read_recommendations(spark, out)) == want
