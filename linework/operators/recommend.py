@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.operators.skew import hot_keys, pairs_within_groups, salted_equi_join
+from linework.operators.skew import DEFAULT_SLICE_ROWS, hot_keys, pairs_within_groups, salted_equi_join
 
 # Rating weight of a behaviour record: the action code plus one, unchecked.
 ACTION_WEIGHT_OFFSET = 1
@@ -45,7 +45,7 @@ def preference_vector_entries(vectors: DataFrame) -> DataFrame:
     return vectors.select("user_id", F.explode("prefs").alias("item_id", "pref"))
 
 
-def item_cooccurrence(prefs: DataFrame) -> DataFrame:
+def item_cooccurrence(prefs: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """(item_a, item_b, n_users): C over ordered pairs, the diagonal included.
 
     Only pairs with item_a < item_b are generated by the self-join; the mirror half is a
@@ -53,7 +53,7 @@ def item_cooccurrence(prefs: DataFrame) -> DataFrame:
     """
     user_items = prefs.select("user_id", "item_id")
     upper = (pairs_within_groups(user_items, "user_id", "item_id", left_name="item_a",
-                                 right_name="item_b", strict=True)
+                                 right_name="item_b", strict=True, slice_rows=slice_rows)
              .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_users")))
     lower = upper.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"), "n_users")
     diagonal = (user_items.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users"))
@@ -61,22 +61,24 @@ def item_cooccurrence(prefs: DataFrame) -> DataFrame:
     return upper.unionByName(lower).unionByName(diagonal)
 
 
-def score_contributions(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
+def score_contributions(prefs: DataFrame, cooc: DataFrame,
+                        slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """(user_id, via_item, item_id, contribution): P[u, i] * C[i, j] for every i, j.
 
     A join on the shared item; an item touched by very many users is salted by user.
     """
     p = prefs.select("user_id", F.col("item_id").alias("via_item"), "pref")
     c = cooc.select(F.col("item_a").alias("via_item"), F.col("item_b").alias("item_id"), "n_users")
-    hot = hot_keys(p, "via_item")
+    hot = hot_keys(p, "via_item", slice_rows=slice_rows)
     joined = salted_equi_join(p, c, "via_item", "user_id", hot)
     return joined.select("user_id", "via_item", "item_id",
                          (F.col("pref") * F.col("n_users")).alias("contribution"))
 
 
-def recommendation_scores(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
+def recommendation_scores(prefs: DataFrame, cooc: DataFrame,
+                          slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """(user_id, item_id, score): S, summed with a partial aggregation after the join."""
-    return (score_contributions(prefs, cooc).groupBy("user_id", "item_id")
+    return (score_contributions(prefs, cooc, slice_rows).groupBy("user_id", "item_id")
             .agg(F.sum("contribution").alias("score")))
 
 
