@@ -438,16 +438,16 @@ def streaming_ip_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-hourly")
     _await(streams.start_hourly_hits(_stream_source(spark, tables_dir, "access_lines"), f"{out}/table",
                                      f"{out}/checkpoint", CATCH_UP))
-    return streams.read_hourly_hits(spark, f"{out}/table").select("ip", "window_start", "hits")
+    return streams.read_hourly_hits(spark, f"{out}/table", f"{out}/checkpoint")
 
 
 def streaming_ip_hourly_hits_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.streaming import streams
 
     out = scratch_path(spark, "stream-hourly-closed")
-    _await(streams.start_closed_hourly_hits(_stream_source(spark, tables_dir, "access_lines"),
-                                            f"{out}/table", f"{out}/checkpoint", CATCH_UP))
-    return spark.read.parquet(f"{out}/table")
+    _await(streams.start_hourly_hits(_stream_source(spark, tables_dir, "access_lines"),
+                                     f"{out}/table", f"{out}/checkpoint", CATCH_UP))
+    return streams.read_closed_hourly_hits(spark, f"{out}/table")
 
 
 def streaming_late_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,9 +46,10 @@ def test_traffic_upsert_matches_totals(spark, data_root, tmp_dir):
     assert _rows(phone_traffic_totals_upsert(lines, f"{tmp_dir}/t")) == _rows(got)
 
 
-def _split_into_files(spark, df, folder, parts):
-    ordered = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("line_id")))
+def _split_into_files(spark, df, folder, parts, order="line_id"):
+    from pyspark.sql import Window
+
+    ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order, "line_id")))
     for p in range(1, parts + 1):
         ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p}")
 
@@ -145,3 +146,29 @@ def test_stream_recommendations_refresh_across_batches(spark, data_root, tmp_dir
     q.awaitTermination()
     want = _rows(rec.recommend(parse.interaction_records(lines)))
     assert _rows(streams.read_recommendations(spark, out)) == want
+
+
+def test_hourly_stream_emits_each_hour_once_across_restarts(spark, data_root, tmp_dir):
+    from linework.plans import runs
+
+    d = os.path.join(data_root, "sf0.001")
+    access = read_table(spark, d, "access_lines")
+    staged = f"{tmp_dir}/staged"
+    _split_into_files(spark, access, staged, 3, order="ingested_at")
+    source = f"{tmp_dir}/source"
+    os.makedirs(source)
+    out, checkpoint = f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"
+
+    def run():
+        q = streams.start_hourly_hits(streams.read_stream(spark, f"{source}/*", max_files_per_trigger=1),
+                                      out, checkpoint, {"availableNow": True})
+        q.awaitTermination()
+
+    for p in (1, 2, 3):
+        shutil.copytree(f"{staged}/part{p}", f"{source}/part{p}")
+        run()
+    emitted = streams.read_closed_hourly_hits(spark, out)
+    keys = emitted.groupBy("ip", "window_start").count()
+    assert keys.where(F.col("count") > 1).count() == 0
+    got = _rows(streams.read_hourly_hits(spark, out, checkpoint))
+    assert got == _rows(runs.streaming_ip_hourly_hits(spark, d))
