@@ -172,3 +172,21 @@ def test_hourly_stream_emits_each_hour_once_across_restarts(spark, data_root, tm
     assert keys.where(F.col("count") > 1).count() == 0
     got = _rows(streams.read_hourly_hits(spark, out, checkpoint))
     assert got == _rows(runs.streaming_ip_hourly_hits(spark, d))
+
+
+def test_update_tables_compact_into_snapshots(spark, data_root, tmp_dir):
+    d = os.path.join(data_root, "sf0.001")
+    access = read_table(spark, d, "access_lines")
+    staged = f"{tmp_dir}/staged"
+    _split_into_files(spark, access, staged, 5)
+    out = f"{tmp_dir}/out"
+    old = streams.COMPACT_EVERY
+    streams.COMPACT_EVERY = 2
+    try:
+        q = streams.start_ip_hits(streams.read_stream(spark, f"{staged}/*", max_files_per_trigger=1), out,
+                                  f"{tmp_dir}/checkpoint", {"availableNow": True})
+        q.awaitTermination()
+    finally:
+        streams.COMPACT_EVERY = old
+    assert os.listdir(f"{out}/_snapshots")
+    assert _rows(streams.read_ip_hits(spark, out)) == _rows(logs.ip_hit_counts(access))
