@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.operators import friends, logs, orders, recommend, traffic
+from linework.operators.indexing import number_rows
 from linework.operators.traffic import traffic_sort_order
 from linework.session import durable
 from linework.sources import parse
@@ -79,18 +80,9 @@ def phone_traffic_sort_job(traffic_lines: DataFrame, output_path: str,
                .select("record_id", "phone", "up", "down", (F.col("up") + F.col("down")).alias("total")))
     order = traffic_sort_order()
     ranged = durable(records.repartitionByRange(*order).sortWithinPartitions(*order))
-    counts = sorted((r["pid"], r["n"]) for r in
-                    ranged.groupBy(F.spark_partition_id().alias("pid"))
-                    .agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for pid, n in counts:
-        offsets += [F.lit(pid), F.lit(running)]
-        running += n
-    offset = (F.element_at(F.create_map(*offsets), F.spark_partition_id()) if offsets
-              else F.lit(0))
-    index_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    result = ranged.select((offset + index_in_partition + 1).cast("bigint").alias("position"),
-                           "record_id", "phone", "up", "down", "total")
+    numbered = number_rows(ranged, "position", start=1)
+    result = numbered.select(F.col("position").cast("bigint").alias("position"),
+                             "record_id", "phone", "up", "down", "total")
     line = F.concat_ws("\t", "phone", F.col("up").cast("string"), F.col("down").cast("string"),
                        F.col("total").cast("string"))
     ranged.select(line.alias("value")).write.mode("overwrite").text(output_path)
