@@ -6,6 +6,9 @@ ledger). A batch is committed when Spark committed its delta folder (``_SUCCESS`
 committed batch again is skipped; a batch stopped half way is rewritten from scratch, and its
 partial ledger is never consulted because only committed batches count. The current table is
 the sum of all committed deltas; each delta holds only the keys that batch changed.
+
+Every ``SNAPSHOT_EVERY`` batches the counted ids are folded into one ``_seen`` snapshot that
+names the batches it covers, so a new batch checks one snapshot plus a few recent ledgers.
 """
 
 from __future__ import annotations
@@ -18,27 +21,69 @@ from pyspark.sql import functions as F
 from linework.operators.approx import utc_day
 from linework.operators.logs import keyed_access_lines
 from linework.sources import parse
-from linework.sources.textio import committed, remove_own_folder
+from linework.sources.textio import committed, list_subdirs, remove_own_folder
 
 
 def _batch_dir(root: str, batch: str) -> str:
     return f"{root.rstrip('/')}/batch={batch}"
 
 
+# Committed batches folded into one seen-id snapshot at a time.
+SNAPSHOT_EVERY = 10
+
+
+def _latest_snapshot(spark: SparkSession, root: str):
+    """(version, covered batches) of the newest committed seen-id snapshot, or (0, empty)."""
+    base = f"{root.rstrip('/')}/_seen"
+    versions = sorted(int(d.split("=", 1)[1]) for d in list_subdirs(spark, base)
+                      if committed(spark, f"{base}/{d}/done"))
+    if not versions:
+        return 0, set()
+    v = versions[-1]
+    return v, {r[0] for r in spark.read.parquet(f"{base}/v={v}/batches").collect()}
+
+
+def _seen_ids(spark: SparkSession, root: str, version: int, covered, done, id_col: str):
+    """Ids counted by committed batches: the snapshot plus ledgers of batches it does not cover.
+
+    The snapshot lists the batches it covers, so a batch applied after it, older or newer,
+    is never missed.
+    """
+    parts = []
+    if version:
+        parts.append(spark.read.parquet(f"{root.rstrip('/')}/_seen/v={version}/ids"))
+    rest = [b for b in done if b not in covered]
+    if rest:
+        parts.append(spark.read.parquet(*[_batch_dir(root, b) + "/ledger" for b in rest]).select(id_col))
+    ids = None
+    for part in parts:
+        ids = part if ids is None else ids.unionByName(part)
+    return ids
+
+
 def _apply_batches(spark: SparkSession, root: str, batches, new_rows, id_col: str, to_delta) -> list:
     """Apply ``batches`` in order; return the committed batch keys."""
     done = [b for b in batches if committed(spark, _batch_dir(root, b) + "/delta")]
+    version, covered = _latest_snapshot(spark, root)
     for b in batches:
         if b in done:
             continue
         rows = new_rows(b)
-        if done:
-            seen = spark.read.parquet(*[_batch_dir(root, d) + "/ledger" for d in done]).select(id_col)
+        seen = _seen_ids(spark, root, version, covered, done, id_col)
+        if seen is not None:
             rows = rows.join(seen, id_col, "left_anti")
         rows.write.mode("overwrite").parquet(_batch_dir(root, b) + "/ledger")
         ledger = spark.read.parquet(_batch_dir(root, b) + "/ledger")
         to_delta(ledger).write.mode("overwrite").parquet(_batch_dir(root, b) + "/delta")
         done.append(b)
+        if len([d for d in done if d not in covered]) >= SNAPSHOT_EVERY:
+            ids = _seen_ids(spark, root, version, covered, done, id_col)
+            version, covered = version + 1, covered | set(done)
+            base = f"{root.rstrip('/')}/_seen/v={version}"
+            ids.distinct().write.mode("overwrite").parquet(f"{base}/ids")
+            spark.createDataFrame([(x,) for x in sorted(covered)], "batch string") \
+                .write.mode("overwrite").parquet(f"{base}/batches")
+            spark.createDataFrame([(len(covered),)], "batches int").write.mode("overwrite").parquet(f"{base}/done")
     return done
 
 

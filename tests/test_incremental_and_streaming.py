@@ -190,3 +190,19 @@ def test_update_tables_compact_into_snapshots(spark, data_root, tmp_dir):
         streams.COMPACT_EVERY = old
     assert os.listdir(f"{out}/_snapshots")
     assert _rows(streams.read_ip_hits(spark, out)) == _rows(logs.ip_hit_counts(access))
+
+
+def test_seen_id_snapshots_keep_merges_exact(spark, data_root, tmp_dir):
+    from linework.plans import incremental
+
+    access = read_table(spark, os.path.join(data_root, "odd"), "access_lines")
+    old = incremental.SNAPSHOT_EVERY
+    incremental.SNAPSHOT_EVERY = 3
+    try:
+        late_first = access.where(F.col("ingested_at") >= F.lit("2026-10-20").cast("timestamp"))
+        incremental.ip_hits_incremental_merge(late_first, f"{tmp_dir}/t")
+        got = incremental.ip_hits_incremental_merge(access, f"{tmp_dir}/t")
+    finally:
+        incremental.SNAPSHOT_EVERY = old
+    assert os.listdir(f"{tmp_dir}/t/_seen")
+    assert _rows(got.select("ip", "hits")) == _rows(logs.ip_hit_counts(access))
