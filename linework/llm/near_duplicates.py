@@ -3,10 +3,11 @@
 Documents whose sets of word shingles have a Jaccard similarity of at least ``similarity`` are
 linked, and groups are what links connect. Documents with equal sets are one class from the
 start. Classes that share a band are candidates. To avoid all pairs of a large group, members of
-a band are first compared with the band's least member only; what that already connects needs no
-further comparison. Members that stay apart from it are then compared with every member of
-another component, so no link between groups is lost. Candidates pass if their signatures agree
-often enough, and count as linked only after a comparison of their full sets.
+a band are first compared with the band's least member, its leader; what that already connects
+needs no further comparison. Of the others, those are compared that can still be linked: with the
+shingles that the leader lacks put first, similar sets must share one of their first few shingles.
+So no link is lost, and a group of texts that each differ in their own way gives no pairs. Such
+candidates pass if their signatures agree often enough, and every link is checked on full sets.
 """
 
 from __future__ import annotations
@@ -100,26 +101,31 @@ def _alike(a: str, b: str, percent: int):
     return (100 * F.least(x.n_shingles, y.n_shingles) >= percent * F.greatest(x.n_shingles, y.n_shingles)) & (differ <= limit)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) whose full sets are similar enough."""
+def _first_shingles(shingles: np.ndarray, leader: np.ndarray, percent: int) -> np.ndarray:
+    """As many shingles as a set can lack of a similar one, plus one; those not in ``leader`` first."""
+    n = len(shingles) + percent * len(shingles) // -100 + 1
+    known = np.isin(shingles, leader, assume_unique=True)
+    return np.concatenate((shingles[~known][:n], shingles[known][: max(0, n - int((~known).sum()))]))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (u, v) with ``linked``: whether their full sets are similar enough; and u's first shingles."""
 
     def make():
         def compare(u, v, left, right):
-            keep = []
-            sets = zip(shingle_sets(left.to_pylist(), width), shingle_sets(right.to_pylist(), width))
-            for i, (a, b) in enumerate(sets):
+            linked, first = [], []
+            for a, b in zip(shingle_sets(left.to_pylist(), width), shingle_sets(right.to_pylist(), width)):
                 both = np.intersect1d(a, b, assume_unique=True).size
-                if 100 * both >= percent * (len(a) + len(b) - both):
-                    keep.append(i)
-            kept = pa.array(keep, pa.int64())
-            return {"u": u.take(kept), "v": v.take(kept)}
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+                first.append(_first_shingles(a, b, percent).view(np.int64))
+            return {"u": u, "v": v, "linked": linked, "first": pa.array(first, pa.list_(pa.int64()))}
 
         return compare
 
     kind = texts.schema["id"].dataType.simpleString()
     with_texts = (pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("left")), "u")
                   .join(texts.select(F.col("id").alias("v"), F.col("text").alias("right")), "v"))
-    return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}")
+    return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}, linked boolean, first array<long>")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -136,26 +142,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
                                                       "bands array<long>, sketch array<long>"), "shingle-sets")
     classes = sets.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "sketch", "bands")))
-    banded = classes.where("id IS NOT NULL").select(F.struct("id", "n_shingles", "sketch").alias("one"), F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("one").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = staged(banded.join(leaders, "band"), "band-members")
-    texts = staged(rows.join(members.select("one.id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-
-    def pairs(found: DataFrame, a: str, b: str) -> DataFrame:
-        found = found.where(_alike(a, b, percent)).select(F.col(f"{a}.id").alias("a"), F.col(f"{b}.id").alias("b"))
-        return found.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
-
-    links = staged(_linked(pairs(members, "one", "leader"), texts, width, percent), "leader-links")
+    banded = classes.where("id IS NOT NULL").select("id", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = staged(banded.join(leaders, "band").where("id != leader").select(F.col("id").alias("u"), F.col("leader").alias("v"))
+                     .distinct(), "band-members")
+    candidates = members.select("u").union(members.select("v")).distinct().select(F.col("u").alias("id"))
+    texts = staged(rows.join(candidates, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    compared = staged(_compared(members, texts, width, percent), "leader-links")
+    links = compared.where("linked").select("u", "v")
     roots = connected_components(links)
-    root = lambda name: roots.select(F.col("u").alias(f"{name}_id"), F.col("v").alias(f"{name}_root"))
-    rooted = (members.withColumn("one_id", F.col("one.id")).withColumn("leader_id", F.col("leader.id"))
-              .join(root("one"), "one_id", "left").join(root("leader"), "leader_id", "left")
-              .select("band", "one", F.coalesce("one_root", "one_id").alias("root"),
-                      F.coalesce("leader_root", "leader_id").alias("leader_root")))
-    rooted = staged(rooted, "rooted-members")
-    apart = rooted.where("root != leader_root").select("band", F.col("one").alias("other"), F.col("root").alias("other_root"))
-    crossing = rooted.join(apart, "band").where(F.col("root") != F.col("other_root"))
-    more = staged(_linked(pairs(crossing, "one", "other"), texts, width, percent), "crossing-links")
+
+    rooted = (compared.join(roots.select("u", F.col("v").alias("root")), "u", "left")
+              .join(roots.select(F.col("u").alias("v"), F.col("v").alias("leader_root")), "v", "left")
+              .select("u", F.col("v").alias("leader"), "first", F.coalesce("root", "u").alias("root"),
+                      F.coalesce("leader_root", "v").alias("leader_root")))
+    apart = F.col("root") != F.col("leader_root")
+    mixed = rooted.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.max(apart).alias("any")).where("any AND n > 1").select("leader")
+    terms = rooted.join(mixed, "leader", "left_semi").select("leader", "u", "root", apart.alias("apart"), F.explode("first").alias("term"))
+    others = terms.where("apart").select("leader", "term", F.col("u").alias("v"), F.col("root").alias("other_root"))
+    crossing = (terms.join(others, ["leader", "term"]).where("root != other_root")
+                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    looks = classes.select("id", F.struct("n_shingles", "sketch").alias("look"))
+    alike = (crossing.join(looks.select(F.col("id").alias("u"), F.col("look").alias("one")), "u")
+             .join(looks.select(F.col("id").alias("v"), F.col("look").alias("other")), "v")
+             .where(_alike("one", "other", percent)).select("u", "v"))
+    more = staged(_compared(alike, texts, width, percent).where("linked").select("u", "v"), "crossing-links")
     roots = connected_components(roots.union(more))
 
     group = (classes.select("set_key", F.col("id").alias("u")).join(roots, "u", "left")
