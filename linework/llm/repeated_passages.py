@@ -34,7 +34,7 @@ def seeds(texts: list[bytes], min_words: int) -> dict[str, np.ndarray]:
 
     ``row`` is the text, ``start`` and ``count`` the run's passages by their first words, ``short``
     the hash of the shared window and ``double`` that of its extension to twice the length, to the
-    side where every passage of the run has the words for it.
+    side where every passage of the run has the words for it. ``short`` differs for the two sides.
     """
     width = -(-min_words // 4)
     block = split_words(texts)
@@ -56,7 +56,7 @@ def seeds(texts: list[bytes], min_words: int) -> dict[str, np.ndarray]:
     begin, count = begin[whole[begin]], count[whole[begin]]
     seed = seed[begin]
     return {"row": row[begin], "start": begin - block.first[row[begin]], "count": count,
-            "short": short[seed].view(np.int64), "double": double[seed - width * to_left[begin]].view(np.int64)}
+            "short": (short[seed] + to_left[begin]).view(np.int64), "double": double[seed - width * to_left[begin]].view(np.int64)}
 
 
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:
@@ -80,15 +80,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str =
     occurrences go. Returns one row per input row: ``id_col``, ``text`` (unchanged if nothing was
     removed, else the words left, joined by single spaces), ``n_words`` and ``n_removed``. Null and
     empty texts have no words. Ids must be unique: rows repeated in full lose their whole text if
-    it is long enough, and rows that share an id but not their text share what is removed.
+    it is long enough, rows that share an id but not their text share what is removed, and rows
+    without an id are neither searched nor changed.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), body.alias("text"))
+    everything = docs.select(F.col(id_col).alias("id"), body.alias("text"))
+    rows, without_id = everything.where("id IS NOT NULL"), everything.where("id IS NULL")
     kind = docs.schema[id_col].dataType.simpleString()
     same = rows.select("id", F.unhex(F.sha2("text", 256)).alias("content"))
     groups = same.groupBy("content").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = staged(same.join(groups.select("content", F.col("id").alias("one")), "content")
-                    .select("id", F.col("id").eqNullSafe(F.col("one")).alias("is_first")).distinct(), "copies")
+                    .select("id", (F.col("id") == F.col("one")).alias("is_first")).distinct(), "copies")
 
     def seeder():
         def find(ids, texts):
@@ -150,5 +152,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str =
 
         return remove
 
-    return map_columns(rows.join(marks, "id", "left").select("id", "text", "starts", "copied"), remover,
+    marked = rows.join(marks, "id", "left").select("id", "text", "starts", "copied")
+    unmarked = without_id.selectExpr("id", "text", "CAST(NULL AS ARRAY<INT>) AS starts", "CAST(NULL AS BOOLEAN) AS copied")
+    return map_columns(marked.union(unmarked), remover,
                        f"`{id_col}` {kind}, text string, n_words long, n_removed long")
