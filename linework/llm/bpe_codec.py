@@ -33,7 +33,7 @@ def _tokenizer(source: str):
 def _squeeze(numbers: np.ndarray) -> bytes:
     """Compress word numbers with equal bytes of all numbers together."""
     planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=9).compress(planes.tobytes(), asbytes=True)
 
 
 def _expand(data: bytes, n: int) -> np.ndarray:
@@ -44,35 +44,36 @@ def _expand(data: bytes, n: int) -> np.ndarray:
 def word_blocks(docs: DataFrame, id_col: str, buckets: int) -> DataFrame:
     """One row per block of documents: their ids, word counts and word numbers, and the block's words.
 
-    ``words`` has one list per hash bucket; numbers count through the lists in order.
+    Frequent words have low numbers. ``words`` has the distinct words of each hash bucket in the
+    order of their numbers, compressed; ``places`` has the bucket of every number.
     """
 
     def splitter():
         def split(ids, texts):
             known: dict[bytes, int] = {}
-            numbers, sizes = [], []
+            found, sizes = [], []
             for text in texts.to_pylist():
                 words = text.encode("utf-8", "surrogatepass").split()
                 sizes.append(len(words))
-                numbers.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
-            lists: list[list[str]] = [[] for _ in range(buckets)]
-            places = np.empty(len(known), np.uint32)
-            in_bucket = [_bucket(w, buckets) for w in known]
-            for word, b in zip(known, in_bucket):
-                lists[b].append(word.decode("utf-8", "surrogatepass"))
-            places[np.argsort(in_bucket, kind="stable")] = np.arange(len(known), dtype=np.uint32)
+                found.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
+            numbers, words = np.concatenate(found), list(known)
+            by_use = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
+            rank = np.empty(len(words), np.uint32)
+            rank[by_use] = np.arange(len(words), dtype=np.uint32)
+            words = [words[i] for i in by_use.tolist()]
+            places = np.array([zlib.crc32(w) % buckets for w in words], np.uint32)
+            lists: list[list[bytes]] = [[] for _ in range(buckets)]
+            for word, bucket in zip(words, places.tolist()):
+                lists[bucket].append(word)
             return {"block": [uuid.uuid4().bytes], "ids": pa.array([ids.to_pylist()], pa.list_(ids.type)), "sizes": [sizes],
-                    "numbers": [_squeeze(np.concatenate(numbers))], "order": [_squeeze(places)], "words": [lists]}
+                    "numbers": [_squeeze(rank[numbers])], "n_words": [len(words)], "places": [_squeeze(places)],
+                    "words": [[zlib.compress(b"\n".join(x)) if x else None for x in lists]]}
 
         return split
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return map_columns(docs, splitter, f"block binary, ids array<{id_type}>, sizes array<int>, numbers binary, "
-                                       "order binary, words array<array<string>>")
-
-
-def _bucket(word: bytes, buckets: int) -> int:
-    return zlib.crc32(word) % buckets
+                                       "n_words int, places binary, words array<binary>")
 
 
 def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
@@ -80,26 +81,27 @@ def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
 
     def encoder():
         encode = _tokenizer(tokenizer.value).encode_batch_fast
-        known: dict[str, bytes] = {}
+        known: dict[bytes, list[int]] = {}
         current = [None]
 
         def answer(block, bucket, words):
             sizes, ids = [], []
-            for b, row in zip(bucket.to_pylist(), words.to_pylist()):
+            for b, packed in zip(bucket.to_pylist(), words.to_pylist()):
                 if b != current[0]:
                     known.clear()
                     current[0] = b
+                row = zlib.decompress(packed).split(b"\n")
                 fresh = [w for w in row if w not in known]
-                for word, found in zip(fresh, encode(fresh, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                texts = [w.decode("utf-8", "surrogatepass") for w in fresh]
+                known.update(zip(fresh, (found.ids for found in encode(texts, add_special_tokens=False))))
                 found = [known[w] for w in row]
-                sizes.append(np.array([len(f) // 4 for f in found], "<u4").tobytes())
-                ids.append(b"".join(found))
+                sizes.append(_squeeze(np.array([len(f) for f in found], np.uint32)))
+                ids.append(_squeeze(np.array([i for f in found for i in f], np.uint32)))
             return {"block": block, "bucket": bucket, "sizes": sizes, "word_ids": ids}
 
         return answer
 
-    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where(F.size("words") > 0)
+    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where("words IS NOT NULL")
     met = words.repartition(buckets, "bucket").sortWithinPartitions("bucket")
     return map_columns(met, encoder, "block binary, bucket int, sizes binary, word_ids binary")
 
@@ -125,22 +127,27 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         pieces = [model.id_to_token(i) or "" for i in range(max(model.get_vocab().values()) + 1)]
         plain = model.decoder is None
 
-        def put_back(_, doc_ids, sizes, numbers, order, found):
-            for *row, answer in zip(doc_ids.to_pylist(), sizes.to_pylist(), numbers.to_pylist(), order.to_pylist(), found.to_pylist()):
-                yield from _texts(*row, answer or [])
-
-        def _texts(doc_ids, sizes, numbers, order, answer):
-            counts = np.concatenate([np.frombuffer(a["sizes"], "<u4") for a in answer] or [np.zeros(0, "<u4")])
-            ids = np.frombuffer(b"".join(a["word_ids"] for a in answer), "<u4")
-            place = _expand(order, len(counts))
-            ends = np.cumsum(counts, dtype=np.int64)
-            begins = ends - counts
-            at = place[_expand(numbers, sum(sizes))]
+        def put_back(_, *columns):
+            for row in zip(*(c.to_pylist() for c in columns)):
+                yield from _texts(*row)
+
+        def _texts(doc_ids, sizes, numbers, n_words, places, answer):
+            places = _expand(places, n_words)
+            in_bucket = np.bincount(places, minlength=buckets).tolist()
+            counts, ids = [np.zeros(0, "<u4")], [np.zeros(0, "<u4")]
+            for a in answer or []:
+                counts.append(_expand(a["sizes"], in_bucket[a["bucket"]]))
+                ids.append(_expand(a["word_ids"], int(counts[-1].sum())))
+            listed, ids = np.concatenate(counts), np.concatenate(ids)
+            order = np.argsort(places, kind="stable")
+            counts, begins = np.empty(n_words, np.int64), np.empty(n_words, np.int64)
+            counts[order], begins[order] = listed, np.cumsum(listed, dtype=np.int64) - listed
+            at = _expand(numbers, sum(sizes))
             out: dict[str, list] = {id_col: [], "ids": [], "decoded": []}
             stop = 0
             for doc, size in zip(doc_ids, sizes):
                 words, stop = at[stop : stop + size], stop + size
-                n = counts[words].astype(np.int64)
+                n = counts[words]
                 total = int(n.sum())
                 inside = np.arange(total) - np.repeat(np.cumsum(n) - n, n)
                 doc_tokens = ids[np.repeat(begins[words], n) + inside]
