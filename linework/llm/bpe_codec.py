@@ -52,11 +52,13 @@ def word_blocks(docs: DataFrame, id_col: str, buckets: int) -> DataFrame:
         def split(ids, texts):
             known: dict[bytes, int] = {}
             found, sizes = [], []
-            for text in texts.to_pylist():
-                words = text.encode("utf-8", "surrogatepass").split()
+            for text in texts:
+                words = text.as_py().encode("utf-8", "surrogatepass").split()
                 sizes.append(len(words))
                 found.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
             numbers, words = np.concatenate(found), list(known)
+            known.clear()
+            found.clear()
             by_use = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
             rank = np.empty(len(words), np.uint32)
             rank[by_use] = np.arange(len(words), dtype=np.uint32)

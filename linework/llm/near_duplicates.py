@@ -5,8 +5,8 @@ linked, and groups are what links connect. Documents with equal sets are one cla
 start. Classes that share a band are candidates. To avoid all pairs of a large group, members of
 a band are first compared with the band's least member, its leader; what that already connects
 needs no further comparison. Of the others, those are compared that can still be linked: with the
-shingles that the leader lacks put first, similar sets must share one of their first few shingles.
-So no link is lost, and a group of texts that each differ in their own way gives no pairs. Such
+rarest shingles first and those of the leader last, similar sets must share one of their first few.
+So no link is lost, and a group of texts that each differ in their own way gives few pairs. Such
 candidates pass if their signatures agree often enough, and every link is checked on full sets.
 """
 
@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.components import connected_components
@@ -101,31 +101,31 @@ def _alike(a: str, b: str, percent: int):
     return (100 * F.least(x.n_shingles, y.n_shingles) >= percent * F.greatest(x.n_shingles, y.n_shingles)) & (differ <= limit)
 
 
-def _first_shingles(shingles: np.ndarray, leader: np.ndarray, percent: int) -> np.ndarray:
-    """As many shingles as a set can lack of a similar one, plus one; those not in ``leader`` first."""
-    n = len(shingles) + percent * len(shingles) // -100 + 1
-    known = np.isin(shingles, leader, assume_unique=True)
-    return np.concatenate((shingles[~known][:n], shingles[known][: max(0, n - int((~known).sum()))]))
-
-
 def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) with ``linked``: whether their full sets are similar enough; and u's first shingles."""
+    """The pairs (u, v) with ``linked``: whether their full sets are similar enough.
+
+    ``spare`` is one more than the number of shingles that u can lack of a similar set. ``own`` are
+    u's shingles that v has not, and ``common`` as many of the others as fill them up to ``spare``.
+    """
 
     def make():
         def compare(u, v, left, right):
-            linked, first = [], []
+            out: dict[str, list] = {"linked": [], "spare": [], "own": [], "common": []}
             for a, b in zip(shingle_sets(left.to_pylist(), width), shingle_sets(right.to_pylist(), width)):
-                both = np.intersect1d(a, b, assume_unique=True).size
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
-                first.append(_first_shingles(a, b, percent).view(np.int64))
-            return {"u": u, "v": v, "linked": linked, "first": pa.array(first, pa.list_(pa.int64()))}
+                known = np.isin(a, b, assume_unique=True)
+                both, spare = int(known.sum()), len(a) + percent * len(a) // -100 + 1
+                out["linked"].append(100 * both >= percent * (len(a) + len(b) - both))
+                out["spare"].append(spare)
+                out["own"].append(a[~known].view(np.int64))
+                out["common"].append(a[known][: max(0, spare - len(a) + both)].view(np.int64))
+            return {"u": u, "v": v, **out}
 
         return compare
 
     kind = texts.schema["id"].dataType.simpleString()
     with_texts = (pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("left")), "u")
                   .join(texts.select(F.col("id").alias("v"), F.col("text").alias("right")), "v"))
-    return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}, linked boolean, first array<long>")
+    return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}, linked boolean, spare int, own array<long>, common array<long>")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -147,18 +147,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     members = staged(banded.join(leaders, "band").where("id != leader").select(F.col("id").alias("u"), F.col("leader").alias("v"))
                      .distinct(), "band-members")
     candidates = members.select("u").union(members.select("v")).distinct().select(F.col("u").alias("id"))
-    texts = staged(rows.join(candidates, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    texts = staged(rows.join(candidates.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     compared = staged(_compared(members, texts, width, percent), "leader-links")
     links = compared.where("linked").select("u", "v")
     roots = connected_components(links)
 
     rooted = (compared.join(roots.select("u", F.col("v").alias("root")), "u", "left")
               .join(roots.select(F.col("u").alias("v"), F.col("v").alias("leader_root")), "v", "left")
-              .select("u", F.col("v").alias("leader"), "first", F.coalesce("root", "u").alias("root"),
+              .select("u", F.col("v").alias("leader"), "spare", "own", "common", F.coalesce("root", "u").alias("root"),
                       F.coalesce("leader_root", "v").alias("leader_root")))
     apart = F.col("root") != F.col("leader_root")
     mixed = rooted.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.max(apart).alias("any")).where("any AND n > 1").select("leader")
-    terms = rooted.join(mixed, "leader", "left_semi").select("leader", "u", "root", apart.alias("apart"), F.explode("first").alias("term"))
+    in_mixed = staged(rooted.join(mixed, "leader", "left_semi").withColumn("apart", apart), "mixed-groups")
+    own = in_mixed.select("leader", "u", "root", "apart", "spare", F.explode("own").alias("term"))
+    uses = own.groupBy("leader", "term").agg(F.count(F.lit(1)).alias("uses"))
+    rarest = F.row_number().over(Window.partitionBy("leader", "u").orderBy("uses", "term"))
+    first = own.join(uses, ["leader", "term"]).withColumn("place", rarest).where("place <= spare AND uses > 1")
+    terms = staged(first.select("leader", "u", "root", "apart", "term").union(
+        in_mixed.select("leader", "u", "root", "apart", F.explode("common").alias("term"))), "first-shingles")
     others = terms.where("apart").select("leader", "term", F.col("u").alias("v"), F.col("root").alias("other_root"))
     crossing = (terms.join(others, ["leader", "term"]).where("root != other_root")
                 .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
