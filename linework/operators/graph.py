@@ -8,6 +8,8 @@ a dangling-rank sum) are brought to the driver to decide when to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,38 +22,39 @@ def graph_nodes(lists: DataFrame, edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("friend").alias("node"))).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size): components ignoring direction, labelled by their least id.
 
-    Minimum-label propagation with pointer jumping: each round takes the least label among a
-    node's neighbours, then replaces every label by its own label's label, which roughly
-    halves label chains per round.
+    Each round hangs every region under its least neighbouring region, follows those links to
+    their ends and merges the regions on the way. At least every second region that still has a
+    neighbour goes, so long chains take few rounds; the loop ends when no region has one.
     """
-    adj = (edges.select(F.col("person").alias("src"), F.col("friend").alias("dst"))
-           .unionByName(edges.select(F.col("friend").alias("src"), F.col("person").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct())
-    adj = durable(adj)
+    pairs = edges.select(F.col("person").alias("a"), F.col("friend").alias("b"))
+    borders = durable(pairs.union(pairs.select("b", "a")).where("a != b").distinct())
     labels = durable(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        nbr = (adj.join(labels.withColumnRenamed("node", "dst"), "dst")
-               .groupBy("src").agg(F.min("label").alias("nbr_label")))
-        step = (labels.join(nbr, labels["node"] == nbr["src"], "left")
-                .select("node", F.least("label", F.coalesce("nbr_label", "label")).alias("label")))
-        hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = (step.join(hop, step["label"] == hop["_n"], "left")
-                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        jumped = durable(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+    while not borders.isEmpty():
+        parents = _roots(borders.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("root")))
+        labels = durable(labels.join(parents.withColumnRenamed("a", "label"), "label", "left")
+                         .select("node", F.coalesce("root", "label").alias("label")))
+        borders = durable(borders.join(parents, "a").select(F.col("root").alias("x"), "b")
+                          .join(parents.withColumnRenamed("a", "b"), "b")
+                          .select(F.col("x").alias("a"), F.col("root").alias("b")).where("a != b").distinct())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
 
+def _roots(parents: DataFrame) -> DataFrame:
+    """Follow (a, root) links to their ends, doubling the distance each round."""
+    while True:
+        above = parents.select(F.col("a").alias("root"), F.col("root").alias("above"))
+        further = durable(parents.join(above, "root").select("a", F.col("above").alias("root"), (F.col("above") != F.col("root")).alias("moved")))
+        parents = further.drop("moved")
+        if further.where("moved").isEmpty():
+            return parents
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
-             max_iter: int = 200, checkpoint_every: int = 1) -> DataFrame:
+             checkpoint_every: int = 1) -> DataFrame:
     """(node, rank): the PageRank vector (sum 1), dangling rank spread over all nodes.
 
     Iterates until no node's rank changes by more than ``tol`` relative to its value. Each
@@ -68,7 +71,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                     .select("node", F.coalesce("out", F.lit(0)).alias("out"),
                             F.lit(1.0 / n).alias("rank")))
     dangling = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for step in range(max_iter):
+    for step in count():
         contrib = (links.join(state.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -87,7 +90,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return state.select("node", "rank")
 
 
-def hop_distances(nodes: DataFrame, edges: DataFrame, seed: str, max_iter: int = 10000) -> DataFrame:
+def hop_distances(nodes: DataFrame, edges: DataFrame, seed: str) -> DataFrame:
     """(node, hops): least number of directed edges from ``seed`` to each reachable node.
 
     Breadth-first search: each round expands only the newest frontier and drops nodes
@@ -96,7 +99,7 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, seed: str, max_iter: int =
     links = durable(edges.select(F.col("person").alias("src"), F.col("friend").alias("dst")))
     visited = durable(nodes.where(F.col("node") == F.lit(seed)).select("node", F.lit(0).alias("hops")))
     frontier = visited
-    for depth in range(1, max_iter + 1):
+    for depth in count(1):
         reached = (frontier.select(F.col("node").alias("src")).join(links, "src")
                    .select(F.col("dst").alias("node")).distinct()
                    .join(visited.select("node"), "node", "left_anti"))

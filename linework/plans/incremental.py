@@ -1,14 +1,11 @@
-"""Idempotent incremental merges into persistent tables, one batch at a time.
-
-A merged table is a folder of batches. Batch ``b`` writes ``batch=b/ledger`` (the ids it
-counted for the first time) and then ``batch=b/delta`` (per-key changes derived from that
-ledger). A batch is committed when Spark committed its delta folder (``_SUCCESS``). Applying a
-committed batch again is skipped; a batch stopped half way is rewritten from scratch, and its
-partial ledger is never consulted because only committed batches count. The current table is
-the sum of all committed deltas; each delta holds only the keys that batch changed.
-
-Every ``SNAPSHOT_EVERY`` batches the counted ids are folded into one ``_seen`` snapshot that
-names the batches it covers, so a new batch checks one snapshot plus a few recent ledgers.
+"""Idempotent incremental merges into persistent tables, one delivery at a time.
+
+A merged table is a folder of commits. A commit first writes its ``ledger``, the rows whose ids
+the table had not counted before, and then its ``delta``, the per-key changes derived from that
+ledger; it counts once Spark has committed the delta (``_SUCCESS``). A day's first delivery is
+commit ``batch=<day>``. Rows that arrive for the day later become ``batch=<day>.2`` and so on, and a
+replay, which has no new rows, makes no commit. The current table is the sum of all deltas in
+the folder, whatever the latest delivery held.
 """
 
 from __future__ import annotations
@@ -28,63 +25,28 @@ def _batch_dir(root: str, batch: str) -> str:
     return f"{root.rstrip('/')}/batch={batch}"
 
 
-# Committed batches folded into one seen-id snapshot at a time.
-SNAPSHOT_EVERY = 10
-
-
-def _latest_snapshot(spark: SparkSession, root: str):
-    """(version, covered batches) of the newest committed seen-id snapshot, or (0, empty)."""
-    base = f"{root.rstrip('/')}/_seen"
-    versions = sorted(int(d.split("=", 1)[1]) for d in list_subdirs(spark, base)
-                      if committed(spark, f"{base}/{d}/done"))
-    if not versions:
-        return 0, set()
-    v = versions[-1]
-    return v, {r[0] for r in spark.read.parquet(f"{base}/v={v}/batches").collect()}
+def _commits(spark: SparkSession, root: str) -> list[str]:
+    """Names of all commits in the table's folder."""
+    names = [d.split("=", 1)[1] for d in list_subdirs(spark, root) if d.startswith("batch=")]
+    return sorted(n for n in names if committed(spark, _batch_dir(root, n) + "/delta"))
 
 
-def _seen_ids(spark: SparkSession, root: str, version: int, covered, done, id_col: str):
-    """Ids counted by committed batches: the snapshot plus ledgers of batches it does not cover.
-
-    The snapshot lists the batches it covers, so a batch applied after it, older or newer,
-    is never missed.
-    """
-    parts = []
-    if version:
-        parts.append(spark.read.parquet(f"{root.rstrip('/')}/_seen/v={version}/ids"))
-    rest = [b for b in done if b not in covered]
-    if rest:
-        parts.append(spark.read.parquet(*[_batch_dir(root, b) + "/ledger" for b in rest]).select(id_col))
-    ids = None
-    for part in parts:
-        ids = part if ids is None else ids.unionByName(part)
-    return ids
-
-
-def _apply_batches(spark: SparkSession, root: str, batches, new_rows, id_col: str, to_delta) -> list:
-    """Apply ``batches`` in order; return the committed batch keys."""
-    done = [b for b in batches if committed(spark, _batch_dir(root, b) + "/delta")]
-    version, covered = _latest_snapshot(spark, root)
-    for b in batches:
-        if b in done:
-            continue
-        rows = new_rows(b)
-        seen = _seen_ids(spark, root, version, covered, done, id_col)
-        if seen is not None:
+def _apply_batches(spark: SparkSession, root: str, days, rows_of, id_col: str, to_delta) -> None:
+    """Commit what each of ``days`` adds to the table; earlier ledgers are only read, never rewritten."""
+    done = _commits(spark, root)
+    for day in days:
+        rows = rows_of(day)
+        if done:
+            seen = spark.read.parquet(*[_batch_dir(root, b) + "/ledger" for b in done]).select(id_col)
             rows = rows.join(seen, id_col, "left_anti")
-        rows.write.mode("overwrite").parquet(_batch_dir(root, b) + "/ledger")
-        ledger = spark.read.parquet(_batch_dir(root, b) + "/ledger")
-        to_delta(ledger).write.mode("overwrite").parquet(_batch_dir(root, b) + "/delta")
-        done.append(b)
-        if len([d for d in done if d not in covered]) >= SNAPSHOT_EVERY:
-            ids = _seen_ids(spark, root, version, covered, done, id_col)
-            version, covered = version + 1, covered | set(done)
-            base = f"{root.rstrip('/')}/_seen/v={version}"
-            ids.distinct().write.mode("overwrite").parquet(f"{base}/ids")
-            spark.createDataFrame([(x,) for x in sorted(covered)], "batch string") \
-                .write.mode("overwrite").parquet(f"{base}/batches")
-            spark.createDataFrame([(len(covered),)], "batches int").write.mode("overwrite").parquet(f"{base}/done")
-    return done
+        earlier = sum(b == day or b.startswith(f"{day}.") for b in done)
+        commit = f"{day}.{earlier + 1}" if earlier else day
+        rows.write.mode("overwrite").parquet(_batch_dir(root, commit) + "/ledger")
+        ledger = spark.read.parquet(_batch_dir(root, commit) + "/ledger")
+        if earlier and ledger.isEmpty():
+            continue
+        to_delta(ledger).write.mode("overwrite").parquet(_batch_dir(root, commit) + "/delta")
+        done.append(commit)
 
 
 def _staged(df: DataFrame, root: str, batch_col: str):
@@ -98,8 +60,8 @@ def _staged(df: DataFrame, root: str, batch_col: str):
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
-def _deltas(spark: SparkSession, root: str, done) -> DataFrame:
-    return spark.read.parquet(*[_batch_dir(root, b) + "/delta" for b in done])
+def _deltas(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(*[_batch_dir(root, b) + "/delta" for b in _commits(spark, root)])
 
 
 def ip_hits_incremental_merge(access: DataFrame, root: str) -> DataFrame:
@@ -121,9 +83,9 @@ def ip_hits_incremental_merge(access: DataFrame, root: str) -> DataFrame:
         return ledger.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"),
                                         F.max("ingested_at").alias("last_ingested_at"))
 
-    done = _apply_batches(spark, root, days, new_rows, "line_id", to_delta)
+    _apply_batches(spark, root, days, new_rows, "line_id", to_delta)
     remove_own_folder(spark, staging)
-    return (_deltas(spark, root, done).groupBy("ip")
+    return (_deltas(spark, root).groupBy("ip")
             .agg(F.sum("hits").cast("bigint").alias("hits"),
                  F.max("last_ingested_at").alias("last_ingested_at")))
 
@@ -131,7 +93,7 @@ def ip_hits_incremental_merge(access: DataFrame, root: str) -> DataFrame:
 def phone_traffic_totals_upsert(traffic_lines: DataFrame, root: str) -> DataFrame:
     """Merge traffic files into per-phone totals, one day folder of files per batch.
 
-    Invalid lines of each batch go to ``batch=<day>/quarantine``. Returns
+    Invalid lines are added to ``_quarantine/<day>``, each once. Returns
     (phone, up, down, total, files) after every batch has been applied.
     """
     spark = traffic_lines.sparkSession
@@ -142,17 +104,18 @@ def phone_traffic_totals_upsert(traffic_lines: DataFrame, root: str) -> DataFram
 
     def new_rows(day):
         batch = staged.where(F.col("batch_day") == F.lit(day))
-        (parse.quarantine(batch, "record_id", "source_file", "line")
-         .write.mode("overwrite").parquet(_batch_dir(root, day) + "/quarantine"))
+        rejected, path = parse.quarantine(batch, "record_id", "source_file", "line"), f"{root.rstrip('/')}/_quarantine/{day}"
+        if committed(spark, path):
+            rejected = rejected.join(spark.read.parquet(path).select("record_id"), "record_id", "left_anti")
+        rejected.write.mode("append").parquet(path)
         return parse.valid(batch).select("record_id", "phone", "up", "down", "source_file")
 
     def to_delta(ledger):
-        return ledger.groupBy("phone").agg(F.sum("up").alias("up"), F.sum("down").alias("down"),
-                                           F.count_distinct("source_file").alias("files"))
+        return ledger.groupBy("phone", "source_file").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
 
-    done = _apply_batches(spark, root, days, new_rows, "record_id", to_delta)
+    _apply_batches(spark, root, days, new_rows, "record_id", to_delta)
     remove_own_folder(spark, staging)
-    return (_deltas(spark, root, done).groupBy("phone")
+    return (_deltas(spark, root).groupBy("phone")
             .agg(F.sum("up").alias("up"), F.sum("down").alias("down"),
-                 F.sum("files").cast("bigint").alias("files"))
+                 F.count_distinct("source_file").alias("files"))
             .select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"), "files"))

@@ -18,9 +18,9 @@ def _write_days(df: DataFrame, path: str, day_col: str) -> None:
 
 
 def traffic_records_ingest(traffic_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Typed (record_id, phone, up, down, day) table partitioned by day folder."""
+    """Typed (record_id, phone, up, down, day) table and its quarantine, both partitioned by day folder."""
     parsed = parse.parse_traffic(traffic_lines.select("record_id", "source_file", "line"))
-    parse.quarantine(parsed, "record_id", "source_file", "line").write.mode("overwrite").parquet(quarantine_path)
+    _write_days(parse.quarantine(parsed, "record_id", "source_file", "line", "day"), quarantine_path, "day")
     records = parse.valid(parsed).select("record_id", "phone", "up", "down", "day")
     _write_days(records, table_path, "day")
     return traffic_lines.sparkSession.read.schema(records.schema).parquet(table_path)

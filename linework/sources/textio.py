@@ -65,7 +65,7 @@ def write_keyed_text(df: DataFrame, path: str, key_cols, value_cols, sep: str =
 def read_keyed_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """(key, value): lines split at their last ``sep``, so keys may hold the separator."""
     lines = scan_text_lines(spark, path)
-    pattern = "^(.*)" + sep + "([^" + sep + "]*)\\z"
+    pattern = "(?s)^(.*)" + sep + "([^" + sep + "]*)\\z"
     return lines.select(F.regexp_extract("line", pattern, 1).alias("key"),
                         F.regexp_extract("line", pattern, 2).alias("value"))
 

@@ -97,3 +97,12 @@ def test_small_graph_by_hand(spark):
     assert hops == {"b": 0, "c": 1}
     ranks = {r[0]: r[1] for r in pagerank(nodes, edges).collect()}
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
+
+
+def test_long_chain_is_one_component(spark):
+    from linework.operators.graph import connected_components
+
+    edges = spark.range(2000).selectExpr("lpad(id, 5, '0') AS person", "lpad(id + 1, 5, '0') AS friend")
+    nodes = spark.range(2002).selectExpr("lpad(id, 5, '0') AS node")
+    sizes = {(r.component, r["size"]) for r in connected_components(nodes, edges).collect()}
+    assert sizes == {("00000", 2001), ("02001", 1)}

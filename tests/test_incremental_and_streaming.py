@@ -192,17 +192,25 @@ def test_update_tables_compact_into_snapshots(spark, data_root, tmp_dir):
     assert _rows(streams.read_ip_hits(spark, out)) == _rows(logs.ip_hit_counts(access))
 
 
-def test_seen_id_snapshots_keep_merges_exact(spark, data_root, tmp_dir):
-    from linework.plans import incremental
-
+def test_hits_are_kept_when_each_delivery_holds_only_new_lines(spark, data_root, tmp_dir):
     access = read_table(spark, os.path.join(data_root, "odd"), "access_lines")
-    old = incremental.SNAPSHOT_EVERY
-    incremental.SNAPSHOT_EVERY = 3
-    try:
-        late_first = access.where(F.col("ingested_at") >= F.lit("2026-10-20").cast("timestamp"))
-        incremental.ip_hits_incremental_merge(late_first, f"{tmp_dir}/t")
-        got = incremental.ip_hits_incremental_merge(access, f"{tmp_dir}/t")
-    finally:
-        incremental.SNAPSHOT_EVERY = old
-    assert os.listdir(f"{tmp_dir}/t/_seen")
+    border = F.lit("2026-10-20 12:00:00").cast("timestamp")
+    for part in (access.where(F.col("ingested_at") >= border), access.where(F.col("ingested_at") < border)):
+        got = ip_hits_incremental_merge(part, f"{tmp_dir}/t")
     assert _rows(got.select("ip", "hits")) == _rows(logs.ip_hit_counts(access))
+    again = ip_hits_incremental_merge(access.limit(200), f"{tmp_dir}/t")
+    assert _rows(again.select("ip", "hits")) == _rows(logs.ip_hit_counts(access))
+
+
+def test_late_file_of_an_applied_day_is_added_once(spark, tmp_dir):
+    # Made-up usage lines; the second file arrives after its day was merged.
+    def lines(*rows):
+        return spark.createDataFrame(rows, "record_id long, source_file string, line string")
+
+    first = lines((1, "traffic/20261001/a.dat", "13300000001 1 2"), (2, "traffic/20261001/a.dat", "bad"))
+    late = lines((3, "traffic/20261001/b.dat", "13300000001 5 6"), (4, "traffic/20261001/b.dat", "worse"))
+    both = ("13300000001", 6, 8, 14, 2)
+    for delivery, expected in ((first, ("13300000001", 1, 2, 3, 1)), (late, both), (late, both), (first, both)):
+        got = phone_traffic_totals_upsert(delivery, f"{tmp_dir}/t")
+        assert [tuple(r) for r in got.collect()] == [expected]
+    assert sorted(r.record_id for r in spark.read.parquet(f"{tmp_dir}/t/_quarantine/*").collect()) == [2, 4]
