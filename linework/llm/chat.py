@@ -70,16 +70,18 @@ def fingerprint(paths) -> str:
 def canonical_turns(table: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """(``id_col``, turn, role, text) of every turn of a table in any known layout.
 
-    Other columns are ignored, also where their names look like another layout's fields nested
-    elsewhere. Null roles and texts are empty; a null list of messages has no turns. Raises
+    Other columns are ignored; where their names belong to other layouts, the largest complete
+    layout counts. Null roles and texts are empty; a null list of messages has no turns. Raises
     ValueError for an unknown layout.
     """
     used = {p for layout in LAYOUTS for p in layout.paths}
-    found = fingerprint(p for p in field_paths(table.schema) if p in used)
+    present = used.intersection(field_paths(table.schema))
     layouts = {fingerprint(layout.paths): layout for layout in LAYOUTS}
-    if found not in layouts:
-        raise ValueError(f"no layout has exactly these fields: {sorted(used.intersection(field_paths(table.schema)))}")
-    turns = table.select(F.col(id_col), F.explode(F.expr(layouts[found].turns)).alias("m"))
+    layout = layouts.get(fingerprint(present)) or max(
+        (x for x in LAYOUTS if present.issuperset(x.paths)), key=lambda x: len(x.paths), default=None)
+    if layout is None:
+        raise ValueError(f"no layout consists of these fields: {sorted(present)}")
+    turns = table.select(F.col(id_col), F.explode(F.expr(layout.turns)).alias("m"))
     empty = F.lit("")
     return turns.select(id_col, "m.turn", F.coalesce("m.role", empty).alias("role"), F.coalesce("m.text", empty).alias("text"))
 
