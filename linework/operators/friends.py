@@ -40,8 +40,8 @@ def friend_inverted_lists(edges: DataFrame) -> DataFrame:
 def shared_friend_pairs(edges: DataFrame) -> DataFrame:
     """(person_a, person_b, friend) for every friend both list, person_a < person_b.
 
-    A self-join on the friend; widely listed friends are salted so their pairs spread over
-    many tasks (see :mod:`linework.operators.skew`).
+    A self-join on the friend; widely listed friends are split into blocks so their pairs
+    spread over many tasks (see :mod:`linework.operators.skew`).
     """
     return pairs_within_groups(edges, "friend", "person", left_name="person_a",
                                right_name="person_b", strict=True)

@@ -8,7 +8,7 @@ Each user's recommendations are the items j with the largest S[u, j], ties by it
 
 All steps are long-form DataFrames (one row per user and item, or item pair), never one array
 per user, so no single row or task has to hold a heavy user's whole history. The two
-self-joins (users' item pairs, and preferences times co-occurrence) salt hot keys.
+self-joins (users' item pairs, and preferences times co-occurrence) split large groups.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.operators.skew import DEFAULT_SLICE_ROWS, hot_keys, pairs_within_groups, salted_equi_join
+from linework.operators.skew import DEFAULT_SLICE_ROWS, blocked_join, pairs_within_groups
 
 # Rating weight of a behaviour record: the action code plus one, unchecked.
 ACTION_WEIGHT_OFFSET = 1
@@ -65,12 +65,11 @@ def score_contributions(prefs: DataFrame, cooc: DataFrame,
                         slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """(user_id, via_item, item_id, contribution): P[u, i] * C[i, j] for every i, j.
 
-    A join on the shared item; an item touched by very many users is salted by user.
+    A join on the shared item; items of very many users or partners are split into blocks.
     """
     p = prefs.select("user_id", F.col("item_id").alias("via_item"), "pref")
     c = cooc.select(F.col("item_a").alias("via_item"), F.col("item_b").alias("item_id"), "n_users")
-    hot = hot_keys(p, "via_item", slice_rows=slice_rows)
-    joined = salted_equi_join(p, c, "via_item", "user_id", hot)
+    joined = blocked_join(p, c, "via_item", "user_id", "item_id", slice_rows)
     return joined.select("user_id", "via_item", "item_id",
                          (F.col("pref") * F.col("n_users")).alias("contribution"))
 
