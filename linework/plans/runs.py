@@ -463,8 +463,8 @@ def streaming_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linework.streaming import streams
 
     out = scratch_path(spark, "stream-dates")
-    _await(streams.start_distinct_dates(_stream_source(spark, tables_dir, "app_log_lines"),
-                                        f"{out}/table", f"{out}/checkpoint", CATCH_UP))
+    _await(*streams.start_distinct_dates(_stream_source(spark, tables_dir, "app_log_lines"),
+                                         f"{out}/table", f"{out}/checkpoint", CATCH_UP))
     return streams.read_distinct_dates(spark, f"{out}/table")
 
 

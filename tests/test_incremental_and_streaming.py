@@ -214,3 +214,40 @@ def test_late_file_of_an_applied_day_is_added_once(spark, tmp_dir):
         got = phone_traffic_totals_upsert(delivery, f"{tmp_dir}/t")
         assert [tuple(r) for r in got.collect()] == [expected]
     assert sorted(r.record_id for r in spark.read.parquet(f"{tmp_dir}/t/_quarantine/*").collect()) == [2, 4]
+
+
+def _run_file_by_file(spark, start, batches, folder):
+    """Feed each made-up batch to the stream as its own file, stopping and restarting in between."""
+    for i, batch in enumerate(batches):
+        batch.coalesce(1).write.parquet(f"{folder}/source/{i}")
+        queries = start(streams.read_stream(spark, f"{folder}/source/*"), f"{folder}/out", f"{folder}/checkpoint",
+                        {"availableNow": True})
+        for q in queries if isinstance(queries, list) else [queries]:
+            q.awaitTermination()
+
+
+def test_hours_close_by_arrival_and_not_by_stamps(spark, tmp_dir):
+    # Made-up log lines: (line_id, arrival, stamp); the third is stamped ahead of its arrival.
+    def batch(*rows):
+        lines = [(i, at, f"1.1.1.1 - - [01/Oct/2026:{stamp}:00 +0000] x") for i, at, stamp in rows]
+        return spark.createDataFrame(lines, "line_id long, at string, line string").selectExpr(
+            "line_id", "'f' AS log_file", "timestamp('2026-10-01 ' || at) AS ingested_at", "line")
+
+    batches = [batch((1, "10:10:00", "10:10")), batch((2, "12:05:00", "12:05"), (3, "12:58:00", "13:03")),
+               batch((4, "12:30:00", "10:50"), (5, "13:00:00", "10:59"), (6, "13:00:01", "10:59")), batch((4, "12:30:00", "10:50")),
+               batch((7, "15:30:00", "15:30")), batch((8, "15:31:00", "15:31"))]
+    _run_file_by_file(spark, streams.start_hourly_hits, batches, tmp_dir)
+    closed = {r.window_start.hour: r.hits for r in streams.read_closed_hourly_hits(spark, f"{tmp_dir}/out").collect()}
+    every = {r.window_start.hour: r.hits for r in streams.read_hourly_hits(spark, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint").collect()}
+    assert closed == {10: 3}
+    assert every == {10: 3, 12: 1, 13: 1, 15: 2}
+
+
+def test_each_date_is_emitted_once_across_restarts(spark, tmp_dir):
+    # Made-up application log lines; the second file brings a smaller line id for a known date.
+    batches = [spark.createDataFrame(rows, "line_id long, line string") for rows in (
+        [(5, "2026-10-01 a"), (6, "2026-10-02 b")], [(1, "2026-10-01 c"), (7, "2026-10-03 d")], [(8, "2026-10-01 e")])]
+    _run_file_by_file(spark, streams.start_distinct_dates, batches, tmp_dir)
+    emitted = sorted(r.date for r in spark.read.parquet(f"{tmp_dir}/out/dates").collect())
+    assert emitted == ["2026-10-01", "2026-10-02", "2026-10-03"]
+    assert _rows(streams.read_distinct_dates(spark, f"{tmp_dir}/out")) == [("2026-10-01", 1), ("2026-10-02", 6), ("2026-10-03", 7)]
