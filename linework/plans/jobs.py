@@ -147,7 +147,7 @@ def item_recommendation_job(interaction_lines: DataFrame, output_path: str,
                       quarantine_path)
     records = parse.interaction_records(lines)
     prefs = durable(recommend.user_item_preferences(records))
-    scores = recommend.recommendation_scores(prefs, recommend.item_cooccurrence(prefs))
+    scores = recommend.recommendation_scores(prefs, durable(recommend.item_cooccurrence(prefs)))
     result = durable(recommend.recommend_top_k(scores, k))
     write_recommendation_lists(result, output_path)
     return result

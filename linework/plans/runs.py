@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import friends, logs, orders, recommend, traffic
 from linework.plans import jobs
-from linework.session import scratch_path
+from linework.session import durable, scratch_path
 from linework.sources import parse
 from linework.sources.tables import read_table
 from linework.sources.textio import (
@@ -56,6 +56,12 @@ def _prefs(spark, tables_dir):
     return recommend.user_item_preferences(_interaction_records(spark, tables_dir))
 
 
+def _scored(spark, tables_dir):
+    """Preferences and scores; preferences and co-occurrence are computed once and kept."""
+    prefs = durable(_prefs(spark, tables_dir))
+    return prefs, recommend.recommendation_scores(prefs, durable(recommend.item_cooccurrence(prefs)))
+
+
 # ---------------------------------------------------------------- the eight jobs
 
 def access_log_ip_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,17 +216,15 @@ def item_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prefs = _prefs(spark, tables_dir)
-    return recommend.recommendation_scores(prefs, recommend.item_cooccurrence(prefs))
+    return _scored(spark, tables_dir)[1]
 
 
 def recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.recommendation_lists(recommend.recommend(_interaction_records(spark, tables_dir)))
+    return recommend.recommendation_lists(recommend.recommend_top_k(_scored(spark, tables_dir)[1]))
 
 
 def recommend_top_k_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prefs = _prefs(spark, tables_dir)
-    scores = recommend.recommendation_scores(prefs, recommend.item_cooccurrence(prefs))
+    prefs, scores = _scored(spark, tables_dir)
     return recommend.recommend_top_k_unseen(scores, prefs)
 
 

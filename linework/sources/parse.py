@@ -117,10 +117,11 @@ def parse_interactions(df: DataFrame) -> DataFrame:
     without one trailing CR), user_id and item_id (exact text), action (64-bit integer) and
     reason: 'too_few_fields', 'bad_action' or null. No quoting rules apply.
     """
-    f = fields(F.col("text"), ",")
-    return (df.where(F.col("byte_offset") != 0)
-              .withColumn("text", strip_cr("line"))
-              .withColumn("_f", f)
+    return _behaviour_fields(df.where(F.col("byte_offset") != 0).withColumn("text", strip_cr("line")))
+
+
+def _behaviour_fields(df: DataFrame) -> DataFrame:
+    return (df.withColumn("_f", fields(F.col("text"), ","))
               .withColumn("reason",
                           F.when(F.size("_f") < 3, F.lit("too_few_fields"))
                            .when(~is_signed_int(field("_f", 3)), F.lit("bad_action")))
@@ -137,6 +138,5 @@ def interaction_records(df: DataFrame) -> DataFrame:
     Repeats of a whole line count once; lines that differ anywhere, time included, all stay.
     The de-duplication shuffles on the line text, so a hot user is spread over many tasks.
     """
-    return (valid(parse_interactions(df.select("byte_offset", "line")))
-            .select("text", "user_id", "item_id", "action")
-            .dropDuplicates(["text"]))
+    texts = df.where(F.col("byte_offset") != 0).select(strip_cr("line").alias("text")).distinct()
+    return valid(_behaviour_fields(texts)).select("text", "user_id", "item_id", "action")
