@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from linework.llm.frames import map_columns, staged
 from linework.llm.vocabulary import read_json
+from linework.llm.words import text_blocks
+
+BLOCK_BYTES = 12 << 20
 
 
 def _tokenizer(source: str):
@@ -44,16 +47,21 @@ def _expand(data: bytes, n: int) -> np.ndarray:
 def word_blocks(docs: DataFrame, id_col: str, buckets: int) -> DataFrame:
     """One row per block of documents: their ids, word counts and word numbers, and the block's words.
 
+    A block holds about BLOCK_BYTES of text, or one longer text, which bounds a task's memory.
     Frequent words have low numbers. ``words`` has the distinct words of each hash bucket in the
     order of their numbers, compressed; ``places`` has the bucket of every number.
     """
 
     def splitter():
         def split(ids, texts):
+            for begin, run in text_blocks((text.as_py() for text in texts), BLOCK_BYTES):
+                yield number_words(ids.slice(begin, len(run)), run)
+
+        def number_words(ids, texts):
             known: dict[bytes, int] = {}
             found, sizes = [], []
             for text in texts:
-                words = text.as_py().encode("utf-8", "surrogatepass").split()
+                words = text.split()
                 sizes.append(len(words))
                 found.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
             numbers, words = np.concatenate(found), list(known)

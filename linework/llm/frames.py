@@ -35,6 +35,7 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict]], schema:
         for batch in batches:
             for out in _results(apply(*batch.columns)):
                 yield pa.RecordBatch.from_arrays([_column(out[f.name], f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

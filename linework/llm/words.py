@@ -8,7 +8,7 @@ take two hashes with different seeds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +29,8 @@ class Block:
         return int(self.first[i]), int(self.first[i + 1])
 
 
-def text_blocks(texts: list[str | None], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Split a list of texts into runs of about ``block_bytes``; a longer text is a run of its own.
+def text_blocks(texts: Iterable[str | None], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Split texts into runs of about ``block_bytes``; a longer text is a run of its own.
 
     Yields the index of each run's first text and the UTF-8 bytes of its texts; null is empty.
     """
