@@ -21,7 +21,7 @@ from linework.llm.frames import map_columns, staged
 from linework.llm.vocabulary import read_json
 from linework.llm.words import text_blocks
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def _tokenizer(source: str):
