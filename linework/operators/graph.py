@@ -108,3 +108,21 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, seed: str) -> DataFrame:
             break
         visited = durable(visited.unionByName(frontier))
     return visited
+
+
+def communities(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
+    """(person, community, size): groups by synchronous label propagation.
+
+    Every node starts with its own id as label. In each round all nodes take the label most frequent
+    among their neighbours, the smallest on ties; a neighbour linked both ways counts twice.
+    """
+    ends = edges.where(F.col("person") != F.col("friend"))
+    links = durable(ends.select(F.col("person").alias("to"), F.col("friend").alias("node"))
+                    .unionAll(ends.select(F.col("friend").alias("to"), F.col("person").alias("node"))))
+    labels = durable(nodes.select("node", F.col("node").alias("label")))
+    for _ in range(rounds):
+        votes = links.join(labels, "node").groupBy("to", "label").agg(F.count(F.lit(1)).alias("n"))
+        chosen = votes.groupBy(F.col("to").alias("node")).agg(F.min(F.struct(-F.col("n"), "label")).label.alias("chosen"))
+        labels = durable(labels.join(chosen, "node", "left").select("node", F.coalesce("chosen", "label").alias("label")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("person"), F.col("label").alias("community"), "size")

@@ -130,3 +130,31 @@ def normalized_date_counts(app_log: DataFrame) -> DataFrame:
                   .groupBy("day")
                   .agg(F.count(F.lit(1)).alias("lines"),
                        F.count_distinct("token").alias("spellings")))
+
+
+def path_report(requests: DataFrame) -> DataFrame:
+    """(path, requests, clients, client_errors, server_errors, bytes); re-sent lines count once."""
+    lines = requests.select("line_id", "path", "client", "status", "size").distinct()
+    return lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("clients"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"), F.sum("size").alias("bytes"))
+
+
+def visits(stamped: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(ip, visit_start, visit_end, hits): lines of an address with no more than the gap between them.
+
+    Lines are first joined into runs within each hour, which spreads a busy address over many tasks.
+    What is left for the whole address are a few runs per hour.
+    """
+    def runs(df, *within):
+        order = Window.partitionBy("ip", *within).orderBy("first")
+        late = F.col("first") > F.lag("last").over(order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+        return (df.withColumn("late", F.coalesce(late, F.lit(False)).cast("int"))
+                .withColumn("run", F.sum("late").over(order)).groupBy("ip", *within, "run")
+                .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits")).drop("run"))
+
+    seconds = stamped.groupBy("ip", F.col("time").alias("first")).agg(F.count_distinct("line_id").alias("hits"))
+    hour = F.floor(F.unix_timestamp("first") / 3600)
+    hourly = runs(seconds.withColumn("last", F.col("first")).withColumn("hour", hour), "hour").drop("hour")
+    return runs(hourly).select("ip", F.col("first").alias("visit_start"), F.col("last").alias("visit_end"), "hits")

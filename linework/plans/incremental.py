@@ -11,8 +11,9 @@ the folder, whatever the latest delivery held.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.operators.approx import utc_day
@@ -119,3 +120,20 @@ def phone_traffic_totals_upsert(traffic_lines: DataFrame, root: str) -> DataFram
             .agg(F.sum("up").alias("up"), F.sum("down").alias("down"),
                  F.count_distinct("source_file").alias("files"))
             .select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"), "files"))
+
+
+def apply_ip_hits_delivery(access: DataFrame, root: str, delivery: str) -> None:
+    """Add one delivery of access lines to the hit table; lines it has counted before change nothing."""
+    def to_delta(ledger):
+        return ledger.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"), F.max("ingested_at").alias("last_ingested_at"))
+
+    rows = keyed_access_lines(access, "ingested_at").select("line_id", "ip", "ingested_at").dropDuplicates(["line_id"])
+    _apply_batches(access.sparkSession, root, [delivery], lambda _: rows, "line_id", to_delta)
+
+
+def ip_hits_changes(spark: SparkSession, root: str) -> DataFrame:
+    """(batch, ip, added, hits): what each commit of a hit table added, and the address's hits after it."""
+    deltas = [spark.read.parquet(_batch_dir(root, b) + "/delta").select(F.lit(b).alias("batch"), "ip", "hits")
+              for b in _commits(spark, root)]
+    so_far = Window.partitionBy("ip").orderBy("batch")
+    return reduce(DataFrame.unionAll, deltas).select("batch", "ip", F.col("hits").alias("added"), F.sum("hits").over(so_far).alias("hits"))

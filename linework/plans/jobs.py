@@ -8,7 +8,7 @@ checkpoint, not from the raw lines. Errors are never swallowed: a failed write r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators import friends, logs, orders, recommend, traffic
@@ -18,6 +18,7 @@ from linework.session import durable
 from linework.sources import parse
 from linework.sources.textio import (
     escape_id,
+    read_keyed_numbers,
     write_keyed_text,
     write_partitioned_text,
     write_sorted_lines,
@@ -161,3 +162,27 @@ def friend_lists_merged_job(friend_lists: DataFrame, table_path: str,
     merged = friends.friend_lists_merged(parse.valid(parsed))
     merged.write.mode("overwrite").parquet(table_path)
     return friend_lists.sparkSession.read.parquet(table_path)
+
+
+def access_sessions_job(access: DataFrame, table_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write each address's visits as a table; lines without a readable time go to the quarantine."""
+    parsed = parse.parse_stamped(access.select("line_id", "log_file", "line"))
+    _write_quarantine(parse.quarantine(parsed, "line_id", "log_file", "line"), quarantine_path)
+    logs.visits(parse.valid(parsed)).write.mode("overwrite").parquet(table_path)
+    return access.sparkSession.read.parquet(table_path)
+
+
+def access_path_report_job(access: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Requests, clients, errors and bytes per path; lines without a readable request go to the quarantine."""
+    parsed = parse.parse_requests(access.select("line_id", "log_file", "line"))
+    _write_quarantine(parse.quarantine(parsed, "line_id", "log_file", "line"), quarantine_path)
+    return logs.path_report(parse.valid(parsed))
+
+
+def compare_phone_totals(spark: SparkSession, before_path: str, after_path: str) -> DataFrame:
+    """Two outputs of the phone totals job side by side, with the change of each phone's total."""
+    values = ["up", "down", "total"]
+    before, after = (read_keyed_numbers(spark, path, "phone", [f"{v}_{when}" for v in values])
+                     for path, when in ((before_path, "before"), (after_path, "after")))
+    change = F.coalesce("total_after", F.lit(0)) - F.coalesce("total_before", F.lit(0))
+    return before.join(after, "phone", "full").withColumn("change", change)

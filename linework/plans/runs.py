@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.lines import parent_folder
 from linework.operators import friends, logs, orders, recommend, traffic
+from linework.operators.evaluate import holdout_evaluation
+from linework.operators.graph import communities
 from linework.plans import jobs
 from linework.session import durable, scratch_path
 from linework.sources import parse
@@ -408,6 +411,40 @@ def phone_traffic_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     return upsert(_t(spark, tables_dir, "traffic_lines"), scratch_path(spark, "traffic-upsert"))
 
 
+def access_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each client address, apart by more than thirty minutes without a line."""
+    out = scratch_path(spark, "access-sessions")
+    return jobs.access_sessions_job(_t(spark, tables_dir, "access_lines"), f"{out}/visits", f"{out}/quarantine")
+
+
+def access_path_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, clients, errors and bytes of each requested path."""
+    return jobs.access_path_report_job(_t(spark, tables_dir, "access_lines"), f"{scratch_path(spark, 'access-paths')}/quarantine")
+
+
+def phone_traffic_totals_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each phone's totals before 16 October 2026 and from that day on, read back from text outputs."""
+    out = scratch_path(spark, "phone-totals")
+    lines = _t(spark, tables_dir, "traffic_lines")
+    early = F.coalesce(parent_folder("source_file") < "20261016", F.lit(False))
+    jobs.phone_traffic_totals_job(lines.where(early), f"{out}/before")
+    jobs.phone_traffic_totals_job(lines.where(~early), f"{out}/after")
+    return jobs.compare_phone_totals(spark, f"{out}/before", f"{out}/after")
+
+
+def recommendation_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of lists made from behaviour before 25 October 2026 among what users did from then on."""
+    return holdout_evaluation(_interaction_records(spark, tables_dir), "2026-10-25")
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-knit groups of the friend graph, after ten rounds of label propagation."""
+    lists = _friend_lists(spark, tables_dir)
+    edges = durable(friends.friend_edges(lists))
+    nodes = lists.select(F.col("person").alias("node")).union(edges.select("friend")).distinct()
+    return communities(nodes, edges)
+
+
 # ---------------------------------------------------------------- streams over a table folder
 
 def _stream_source(spark: SparkSession, tables_dir: str, name: str):

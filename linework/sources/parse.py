@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.lines import (
+    bracket_event_time,
     field,
     fields,
     is_blank,
@@ -140,3 +141,33 @@ def interaction_records(df: DataFrame) -> DataFrame:
     """
     texts = df.where(F.col("byte_offset") != 0).select(strip_cr("line").alias("text")).distinct()
     return valid(_behaviour_fields(texts)).select("text", "user_id", "item_id", "action")
+
+
+# The first '"' of the line, then: method, target, protocol, '"', status, size.
+_REQUEST = r'^[^"]*"[A-Za-z]+ ([^ ]+) HTTP/[0-9.]+" ([0-9]{3}) ([0-9]+|-)( |\z)'
+
+
+def parse_requests(df: DataFrame) -> DataFrame:
+    """Parse the request of access-log lines.
+
+    Adds client (text before the first space), path (the target before its first '?', exact), status,
+    size ('-' is 0) and reason: 'no_request' or null.
+    """
+    text = strip_cr("line")
+    size = F.regexp_extract(text, _REQUEST, 3)
+    return (df.withColumn("size", F.when(size == "-", F.lit(0)).otherwise(size.try_cast("bigint")))
+              .withColumn("reason", F.when(F.col("size").isNull(), F.lit("no_request")))
+              .withColumn("client", leading_token(text))
+              .withColumn("path", F.substring_index(F.regexp_extract(text, _REQUEST, 1), "?", 1))
+              .withColumn("status", F.regexp_extract(text, _REQUEST, 2).try_cast("int")))
+
+
+def parse_stamped(df: DataFrame) -> DataFrame:
+    """Parse client and time of access-log lines.
+
+    Adds ip (text before the first space), time (the stamp after the first '[', in UTC) and reason:
+    'no_time' or null.
+    """
+    text = strip_cr("line")
+    return (df.withColumn("ip", leading_token(text)).withColumn("time", bracket_event_time(text))
+              .withColumn("reason", F.when(F.col("time").isNull(), F.lit("no_time"))))

@@ -70,6 +70,13 @@ def read_keyed_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFram
                         F.regexp_extract("line", pattern, 2).alias("value"))
 
 
+def read_keyed_numbers(spark: SparkSession, path: str, key: str, values: list[str], sep: str = "\t") -> DataFrame:
+    """Lines of a key and several 64-bit numbers as typed columns; the key may hold the separator."""
+    pattern = "(?s)^(.*)" + f"{sep}([^{sep}]*)" * len(values) + "\\z"
+    numbers = [F.regexp_extract("line", pattern, i).cast("bigint").alias(v) for i, v in enumerate(values, 2)]
+    return scan_text_lines(spark, path).select(F.regexp_extract("line", pattern, 1).alias(key), *numbers)
+
+
 def write_partitioned_text(df: DataFrame, path: str, bucket_col: str, sort_col: str,
                            line: Column) -> None:
     """Write one folder per bucket value, lines ordered by ``sort_col`` within each.
