@@ -36,8 +36,7 @@ def test_recommend_pipeline_drops_each_header_and_matches_job(spark, data_root,
     _write_files(table, f"{tmp_dir}/in", "file_name", "byte_offset")
     lines = csv_lines_without_header(spark, f"{tmp_dir}/in")
     n_files = table.select("file_name").distinct().count()
-    non_blank = table.where(F.regexp_replace("line", "\r$", "") != "").count()
-    assert lines.count() == non_blank - n_files
+    assert lines.count() == table.count() - n_files
     want = _rows(jobs.item_recommendation_job(table, f"{tmp_dir}/a"))
     got = _rows(recommend_pipeline(spark, f"{tmp_dir}/in", f"{tmp_dir}/b"))
     assert got == want
