@@ -2,10 +2,12 @@
 
 import math
 import os
+from collections import defaultdict
 
 import duckdb
 import pytest
 
+from linework.operators.similarity import similar_items
 from linework.plans import runs
 from linework.sources.tables import table_path
 
@@ -107,6 +109,35 @@ def test_minhash_estimates_track_exact_jaccard(spark, data_root):
     assert all(p in found for p in twins)
 
 
+def test_similar_items_finds_the_pairs_of_an_exact_comparison(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    users, items = defaultdict(set), defaultdict(set)
+    for r in runs.preference_vector_entries(spark, d).collect():
+        users[r["item_id"]].add(r["user_id"])
+        items[r["user_id"]].add(r["item_id"])
+    exact = defaultdict(dict)
+    for a, own in users.items():
+        for b in set().union(*(items[u] for u in own)) - {a}:
+            similarity = len(own & users[b]) / len(own | users[b])
+            if similarity >= 0.1:
+                exact[a][b] = similarity
+    got = defaultdict(list)
+    for r in runs.approx_similar_items_minhash(spark, d).collect():
+        assert r["jaccard"] == pytest.approx(exact[r["item_id"]][r["similar_item"]])
+        got[r["item_id"]].append(r["jaccard"])
+    wanted = {a: sorted(s.values(), reverse=True)[:10] for a, s in exact.items() if s}
+    assert sum(map(len, got.values())) >= 0.99 * sum(map(len, wanted.values()))
+    assert sum(max(got[a], default=0) == pytest.approx(w[0]) for a, w in wanted.items()) >= 0.99 * len(wanted)
+
+
+def test_similarity_of_sets_larger_than_a_sketch(spark):
+    # Made-up items: 6,000 users each, 3,000 of them in common, so that a third of their union is shared.
+    pairs = spark.range(9000).selectExpr("id AS user_id", "explode(array_compact(array(if(id < 6000, 'a', NULL), if(id >= 3000, 'b', NULL)))) AS item_id")
+    got = similar_items(pairs).collect()
+    assert [(r["item_id"], r["similar_item"]) for r in sorted(got)] == [("a", "b"), ("b", "a")]
+    assert all(abs(r["jaccard"] - 1 / 3) < 0.06 for r in got)
+
+
 def test_learned_recommendations_recover_held_out_items(spark):
     """Two made-up user groups each touch a random 60% of their own 20-item catalogue.
 
