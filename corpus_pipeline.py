@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm.exact_duplicates import duplicate_groups
-from linework.llm.frames import staged
+from linework.llm.frames import staged, with_row_ids
 from linework.llm.near_duplicates import near_duplicate_groups
 from linework.llm.packing import pack_documents
 from linework.llm.repeated_passages import remove_repeated_passages
@@ -23,22 +23,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    dropped = duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group of equal texts, with an id if any has one."""
+    rows = with_row_ids(docs, F.asc_nulls_first("doc_id"))
+    dropped = duplicate_groups(rows, id_col="row_id").where("NOT kept").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group that shares four fifths of its five-word shingles, with an id if any has one."""
+    rows = with_row_ids(docs, F.asc_nulls_last("doc_id"))
+    dropped = near_duplicate_groups(rows, id_col="row_id").where("NOT kept").select("row_id")
+    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 50 words that occur more than once."""
-    left = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left"))
+    rows = with_row_ids(docs, F.asc_nulls_last("doc_id"))
+    left = remove_repeated_passages(rows, id_col="row_id").where("n_removed > 0").select("row_id", F.col("text").alias("left"))
     text = F.coalesce("left", "text")
-    return (docs.join(left, "doc_id", "left").withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars"))
+    return (rows.join(left, "row_id", "left").withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars"))
                                                          .otherwise(F.char_length("left").cast("long")))
             .withColumn("text", text).select(*docs.columns))
 
