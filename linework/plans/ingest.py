@@ -1,7 +1,8 @@
 """Ingest jobs: raw line tables to typed Parquet tables plus quarantines.
 
 Typed tables are written partitioned by day with dynamic partition overwrite, so a rerun
-replaces exactly the day partitions it writes and leaves other days alone.
+replaces exactly the day partitions it writes and leaves other days alone. Access lines, of which
+a delivery may hold only some of a day's, are added to what the table has.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.sources import parse
+from linework.sources.textio import list_subdirs
 
 
 def _write_days(df: DataFrame, path: str, day_col: str) -> None:
@@ -40,11 +42,21 @@ def access_lines_ingest(access: DataFrame, table_path: str) -> DataFrame:
 
     Partitioned by the yyyymmdd day in the log file name. Re-sent copies are identical, so
     any copy serves; the de-duplication shuffles on line_id, which spreads a hot client.
+    Lines that the table holds from earlier deliveries stay, and only new ones are added, so a
+    delivery may be repeated, also after a stop halfway.
     """
+    spark = access.sparkSession
     keyed = parse.access_lines_keyed(access.select("line_id", "log_file", "ingested_at", "line"))
+    file_day = F.regexp_extract("log_file", r"([0-9]{8})[^/]*\z", 1)
     table = (keyed.dropDuplicates(["line_id"])
              .select("line_id", "log_file", "ingested_at", F.col("text").alias("line"), "ip", "blank",
-                     F.regexp_extract("log_file", r"([0-9]{8})[^/]*\z", 1).alias("file_day")))
-    _write_days(table, table_path, "file_day")
-    return (access.sparkSession.read.schema(table.schema).parquet(table_path)
+                     file_day.alias("file_day")))
+    new = table
+    if list_subdirs(spark, table_path):
+        days = [r[0] for r in access.select(F.coalesce(file_day, F.lit(""))).distinct().collect()]
+        stored = (spark.read.schema(table.schema).parquet(table_path)
+                  .where(F.coalesce("file_day", F.lit("")).isin(days)).select(F.col("line_id").alias("stored_id")))
+        new = table.join(stored, F.col("line_id").eqNullSafe(F.col("stored_id")), "left_anti")
+    new.write.mode("append").partitionBy("file_day").parquet(table_path)
+    return (spark.read.schema(table.schema).parquet(table_path)
             .select("line_id", "log_file", "ingested_at", "line", "ip", "blank"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import logs, traffic
 from linework.plans.incremental import ip_hits_incremental_merge, phone_traffic_totals_upsert
+from linework.plans.ingest import access_lines_ingest
 from linework.sources import parse
 from linework.sources.tables import read_table
 from linework.streaming import streams
@@ -216,6 +217,19 @@ def test_late_file_of_an_applied_day_is_added_once(spark, tmp_dir):
     assert sorted(r.record_id for r in spark.read.parquet(f"{tmp_dir}/t/_quarantine/*").collect()) == [2, 4]
 
 
+def test_access_ingest_keeps_a_days_rows_when_some_are_sent_again(spark, tmp_dir):
+    # Made-up log lines; file c has no day in its name.
+    def lines(*rows):
+        return spark.createDataFrame([(i, f"/logs/s/{f}.log", f"1.1.1.{i} x") for i, f in rows], "line_id long, log_file string, line string").withColumn(
+            "ingested_at", F.lit("2026-10-05").cast("timestamp"))
+
+    first = lines((1, "a_20261001"), (2, "a_20261001"), (3, "b_20261002"), (4, "c"), (5, "c"))
+    later = lines((2, "a_20261001"), (6, "a_20261001"), (4, "c"))
+    for delivery, expected in ((first, [1, 2, 3, 4, 5]), (later, [1, 2, 3, 4, 5, 6]), (later, [1, 2, 3, 4, 5, 6]), (first, [1, 2, 3, 4, 5, 6])):
+        got = access_lines_ingest(delivery, f"{tmp_dir}/t").collect()
+        assert sorted((r.line_id, r.ip) for r in got) == [(i, f"1.1.1.{i}") for i in expected]
+
+
 def _run_file_by_file(spark, start, batches, folder):
     """Feed each made-up batch to the stream as its own file, stopping and restarting in between."""
     for i, batch in enumerate(batches):
