@@ -65,15 +65,23 @@ def pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int
 
     def cutter():
         import tiktoken
+        from tokenizers import Tokenizer
 
         vocabulary = ByteVocabulary(source.value)
         encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ids,
                                      special_tokens=vocabulary.special)
 
+        def encode(body):
+            try:
+                return encoding.encode_to_numpy(body, allowed_special="all")
+            except ValueError:
+                # tiktoken gives up on about a million white-space characters in a row; the slower library doesn't.
+                return np.array(Tokenizer.from_str(source.value).encode(body, add_special_tokens=False).ids, np.uint32)
+
         def cut(doc_ids, texts):
             rows, numbers, starts, lengths, ids = [], [], [], [], []
             for row, body in enumerate(texts.to_pylist()):
-                tokens = np.append(encoding.encode_to_numpy(body, allowed_special="all"), end_id).astype("<u4")
+                tokens = np.append(encode(body), end_id).astype("<u4")
                 first = (len(tokens) - 1) % length + 1
                 for n, end in enumerate(range(first, len(tokens) + 1, length)):
                     start = max(0, end - length)

@@ -151,6 +151,16 @@ def test_tokens_packing_and_codec_match_the_library(docs, tokenizers):
         assert r.decoded == model.decode(expected, skip_special_tokens=False)
 
 
+def test_packing_of_very_long_white_space(spark, tokenizers):
+    from tokenizers import Tokenizer
+
+    path, text = os.path.join(tokenizers, "byte_bpe_50k.json"), "one" + " " * 1_200_000 + "two"
+    ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0], "<u4")
+    parts = pack_documents(spark.createDataFrame([(1, text), (2, "three")], "doc_id long, text string"), path).where("doc_id = 1").collect()
+    assert sum(r.length for r in parts) == len(ids)
+    assert all(zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in parts)
+
+
 def test_token_counts_of_random_signs(tokenizers):
     from tokenizers import Tokenizer
 
