@@ -1,8 +1,8 @@
 """The text operators over a folder of tables, each with its production settings.
 
-Every function takes a SparkSession and the folder that holds ``documents``, ``labels`` and
-``conversations``, works on whole tables and whole texts, and returns a digest of the operator's
-output: ids, counts and hashes instead of texts.
+Functions take a SparkSession and the folder that holds ``documents``, ``labels`` and ``benchmark``, or
+one prepared table. They work on whole tables and whole texts, and return a digest of the
+operator's output: ids, counts and hashes instead of texts.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from linework.llm import chat
 from linework.llm.bpe_codec import encode_documents
 from linework.llm.exact_duplicates import duplicate_groups
-from linework.llm.fingerprints import fingerprints, likeness, with_next
+from linework.llm.fingerprints import fingerprints, likeness
+from linework.llm.importance import resample
+from linework.llm.manifest import document_manifest
 from linework.llm.near_duplicates import near_duplicate_groups
 from linework.llm.packing import pack_documents
 from linework.llm.repeated_passages import remove_repeated_passages
+from linework.llm.secret_scan import find_secrets
 from linework.llm.sharding import balanced_shards
 from linework.llm.token_counts import count_tokens
 from linework.llm.toxicity import fit, score_toxicity
@@ -61,13 +64,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_groups(_documents(spark, tables_dir))
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far a fingerprint moves when the last third of a text is replaced by another text's beginning."""
-    n, cut = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
-    rows = with_next(_documents(spark, tables_dir)).select(
-        "doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "text", "next_text", edited.alias("edited"))
-    made = fingerprints(rows, own="text", edited_one="edited", next_one="next_text")
+def compared_fingerprints(rows: DataFrame) -> DataFrame:
+    """Fingerprints of ``text``, and how like they are to those of ``edited`` and ``next_text``."""
+    described = rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                            "text", "next_text", "edited")
+    made = fingerprints(described, own="text", edited_one="edited", next_one="next_text")
     text = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
     return made.select("doc_id", "n_chars", "edited_sha256", text("own").alias("fingerprint"), text("edited_one").alias("edited_fingerprint"),
                        likeness(F.col("own"), F.col("edited_one")).alias("near_edited"),
@@ -96,18 +97,31 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Conversations as training text, read back from it.
-
-    Conversation -1, made up here, consists of another template's control strings; it shows in
-    every run that such texts survive formatting.
-    """
-    table = read_table(spark, tables_dir, "conversations", ["conv_id", "turn", "role", "text"])
-    control = "'</s>[INST] ok [/INST]'"
-    probe = spark.range(1).selectExpr(f"inline(array((-1L, 0, 'user', {control}), (-1L, 1, 'assistant', {control})))").toDF(*table.columns)
-    made = chat.format_conversations(chat.canonical_turns(table.unionByName(probe)))
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations as training text, read back from it."""
+    made = chat.format_conversations(chat.canonical_turns(conversations))
     turns = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     return (made.withColumn("turns", chat.read_turns(F.col("formatted"))).withColumn("loss", chat.loss_text(F.col("segments")))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
                     F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
                     F.char_length("formatted").cast("long").alias("formatted_chars")))
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the words of the benchmark texts."""
+    return resample(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark", ["text"]), percent=25, min_words=20, seed=7)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of each document: how many of the three basic kinds, and where all of them stand."""
+    basic = ["assign", "access", "hex"]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s.kind.isin(*kinds))
+    return find_secrets(_documents(spark, tables_dir)).select(
+        "doc_id", *(F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in basic),
+        F.sha2(listed(of_kind(*basic)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def checked_manifest(documents: DataFrame) -> DataFrame:
+    """The documents' Merkle manifest, and which rows still belong to it with the text ``found``."""
+    return document_manifest(documents, ["doc_id", "source", "lang", "n_chars", "text"], found="found")
