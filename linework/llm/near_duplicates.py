@@ -5,8 +5,8 @@ linked, and groups are what links connect. Documents with equal sets are one cla
 start. Classes that share a band are candidates. To avoid all pairs of a large group, members of
 a band are first compared with the band's least member, its leader; what that already connects
 needs no further comparison. Of the others, those are compared that can still be linked: with the
-rarest shingles first and those of the leader last, similar sets must share one of their first few.
-So no link is lost, and a group of texts that each differ in their own way gives few pairs. Such
+rarest shingles first, similar sets must share one of their first few, and enough behind it. So no
+link is lost, and a group of texts that each differ in their own way gives few pairs. Such
 candidates pass if their signatures agree often enough, and every link is checked on full sets.
 """
 
@@ -101,31 +101,51 @@ def _alike(a: str, b: str, percent: int):
     return (100 * F.least(x.n_shingles, y.n_shingles) >= percent * F.greatest(x.n_shingles, y.n_shingles)) & (differ <= limit)
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (u, v) with ``linked``: whether their full sets are similar enough.
-
-    ``spare`` is one more than the number of shingles that u can lack of a similar set. ``own`` are
-    u's shingles that v has not, and ``common`` as many of the others as fill them up to ``spare``.
-    """
+def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (u, v) with ``linked``: whether their full sets are similar enough."""
 
     def make():
         def compare(u, v, left, right):
-            out: dict[str, list] = {"linked": [], "spare": [], "own": [], "common": []}
+            linked = []
             for a, b in zip(shingle_sets(left.to_pylist(), width), shingle_sets(right.to_pylist(), width)):
-                known = np.isin(a, b, assume_unique=True)
-                both, spare = int(known.sum()), len(a) + percent * len(a) // -100 + 1
-                out["linked"].append(100 * both >= percent * (len(a) + len(b) - both))
-                out["spare"].append(spare)
-                out["own"].append(a[~known].view(np.int64))
-                out["common"].append(a[known][: max(0, spare - len(a) + both)].view(np.int64))
-            return {"u": u, "v": v, **out}
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            return {"u": u, "v": v, "linked": linked}
 
         return compare
 
     kind = texts.schema["id"].dataType.simpleString()
     with_texts = (pairs.join(texts.select(F.col("id").alias("u"), F.col("text").alias("left")), "u")
                   .join(texts.select(F.col("id").alias("v"), F.col("text").alias("right")), "v"))
-    return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}, linked boolean, spare int, own array<long>, common array<long>")
+    return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}, linked boolean")
+
+
+def _crossing(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (u, v) of ``members`` with different roots that can still be similar, by their rarest shingles.
+
+    Every set is ordered by how many members use a shingle, rarest first. A set of ``size`` shingles must share
+    one of its first ``spare`` with a similar one. If the first that two sets share stands at ``place`` in one of
+    them, counted from 0, they share no more than what stands from there on, so most pairs fall away in
+    the join itself. ``members`` has id, root and ``apart``; a pair needs at least one member that is apart.
+    """
+
+    def make():
+        return lambda ids, column: {"id": ids, "terms": pa.array([s.view(np.int64) for s in shingle_sets(column.to_pylist(), width)], pa.list_(pa.int64()))}
+
+    kind = texts.schema["id"].dataType.simpleString()
+    sets = staged(map_columns(texts.join(members, "id", "left_semi"), make, f"id {kind}, terms array<long>"), "member-shingles")
+    used = sets.select("id", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    uses = used.groupBy("term").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("uses", F.lit(1)), "term")) - 1
+    first = (used.join(uses, "term", "left").withColumn("place", place)
+             .where(F.col("uses").isNotNull() & (100 * (F.col("size") - F.col("place")) >= percent * F.col("size")))
+             .select("id", "size", "term", "place"))
+    first = staged(first.join(members, "id"), "first-shingles")
+    other = first.where("apart").select("term", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "place")))
+    shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    possible = 100 * shared >= percent * (F.col("size") + F.col("other_size") - shared)
+    return (first.join(other, (first.term == other.term) & (F.col("root") != F.col("other_root")) & possible)
+            .select(F.greatest("id", "other_id").alias("u"), F.least("id", "other_id").alias("v")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -148,31 +168,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
                      .distinct(), "band-members")
     candidates = members.select("u").union(members.select("v")).distinct().select(F.col("u").alias("id"))
     texts = staged(rows.join(candidates.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    compared = staged(_compared(members, texts, width, percent), "leader-links")
-    links = compared.where("linked").select("u", "v")
-    roots = connected_components(links)
+    compared = staged(_linked(members, texts, width, percent), "leader-links")
+    roots = connected_components(compared.where("linked").select("u", "v"))
 
+    apart = F.coalesce("root", "u") != F.coalesce("leader_root", "v")
     rooted = (compared.join(roots.select("u", F.col("v").alias("root")), "u", "left")
               .join(roots.select(F.col("u").alias("v"), F.col("v").alias("leader_root")), "v", "left")
-              .select("u", F.col("v").alias("leader"), "spare", "own", "common", F.coalesce("root", "u").alias("root"),
-                      F.coalesce("leader_root", "v").alias("leader_root")))
-    apart = F.col("root") != F.col("leader_root")
-    mixed = rooted.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.max(apart).alias("any")).where("any AND n > 1").select("leader")
-    in_mixed = staged(rooted.join(mixed, "leader", "left_semi").withColumn("apart", apart), "mixed-groups")
-    own = in_mixed.select("leader", "u", "root", "apart", "spare", F.explode("own").alias("term"))
-    uses = own.groupBy("leader", "term").agg(F.count(F.lit(1)).alias("uses"))
-    rarest = F.row_number().over(Window.partitionBy("leader", "u").orderBy("uses", "term"))
-    first = own.join(uses, ["leader", "term"]).withColumn("place", rarest).where("place <= spare AND uses > 1")
-    terms = staged(first.select("leader", "u", "root", "apart", "term").union(
-        in_mixed.select("leader", "u", "root", "apart", F.explode("common").alias("term"))), "first-shingles")
-    others = terms.where("apart").select("leader", "term", F.col("u").alias("v"), F.col("root").alias("other_root"))
-    crossing = (terms.join(others, ["leader", "term"]).where("root != other_root")
-                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+              .select("u", "v", F.coalesce("root", "u").alias("root"), apart.alias("apart")))
+    mixed = rooted.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("any")).where("any AND n > 1").select("v")
+    open_members = staged(rooted.join(mixed, "v", "left_semi").groupBy(F.col("u").alias("id")).agg(F.first("root").alias("root"), F.max("apart").alias("apart")),
+                          "open-members")
+    crossing = _crossing(open_members, texts, width, percent)
     looks = classes.select("id", F.struct("n_shingles", "sketch").alias("look"))
     alike = (crossing.join(looks.select(F.col("id").alias("u"), F.col("look").alias("one")), "u")
              .join(looks.select(F.col("id").alias("v"), F.col("look").alias("other")), "v")
              .where(_alike("one", "other", percent)).select("u", "v"))
-    more = staged(_compared(alike, texts, width, percent).where("linked").select("u", "v"), "crossing-links")
+    more = staged(_linked(alike, texts, width, percent).where("linked").select("u", "v"), "crossing-links")
     roots = connected_components(roots.union(more))
 
     group = (classes.select("set_key", F.col("id").alias("u")).join(roots, "u", "left")

@@ -79,6 +79,27 @@ def test_near_duplicates_match_all_pairs(docs):
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_around_the_limit(spark):
+    # Made-up copies of one text, each with its own changes: most pairs have similarities of 0.6 to 0.9.
+    base, rng = prose(150).split(), np.random.default_rng(2)
+    texts = []
+    for changes in rng.integers(0, 9, 250):
+        words = list(base)
+        for at in rng.integers(0, len(words), changes):
+            words[at] = f"new{rng.integers(1_000_000)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert 1 < len(set(group)) < 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {i: r.component_id for i, r in by_id(near_duplicate_groups(docs)).items()} == dict(enumerate(group))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 100).selectExpr("id AS u", "id - 1 AS v")
     assert {(r.u, r.v) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 100)}
