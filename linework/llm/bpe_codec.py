@@ -112,7 +112,7 @@ def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
         return answer
 
     words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where("words IS NOT NULL")
-    met = words.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    met = words.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
     return map_columns(met, encoder, "block binary, bucket int, sizes binary, word_ids binary")
 
 
@@ -138,8 +138,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         plain = model.decoder is None
 
         def put_back(_, *columns):
-            for row in zip(*(c.to_pylist() for c in columns)):
-                yield from _texts(*row)
+            for i in range(len(columns[0])):
+                yield from _texts(*(c[i].as_py() for c in columns))
 
         def _texts(doc_ids, sizes, numbers, n_words, places, answer):
             places = _expand(places, n_words)
