@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linework.operators import logs, traffic
 from linework.plans.incremental import ip_hits_incremental_merge, phone_traffic_totals_upsert
 from linework.plans.ingest import access_lines_ingest
+from linework.plans.ledger import open_ledger
 from linework.sources import parse
 from linework.sources.tables import read_table
 from linework.streaming import streams
@@ -29,6 +30,25 @@ def test_ip_merge_is_idempotent_and_resumable(spark, data_root, tmp_dir):
     assert _rows(again) == _rows(full)
 
 
+def test_ledger_is_read_in_place_and_ignores_stopped_commits(spark, tmp_dir):
+    rows = spark.range(1000).withColumn("ip", F.lit("x"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with open_ledger(spark, f"{tmp_dir}/ledger", rows.schema, "id", buckets=4) as ledger:
+            ledger.add(rows.where("id < 500"), "a~1")
+            ledger.add(rows, "b~stopped")
+        with open_ledger(spark, f"{tmp_dir}/ledger", rows.schema, "id", buckets=16) as ledger:
+            ledger.add(rows.where("id >= 900"), "b~2")
+            left = ledger.unseen(rows, ["a~1", "b~2"])
+            assert _rows(left.select("id")) == [(i,) for i in range(500, 900)]
+            plan = left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The only exchange is that of the new rows.
+    assert plan.count("Exchange") == 1 and "SelectedBucketsCount: 4 out of 4" in plan
+
+
 def test_ip_merge_counts_a_line_resent_on_a_later_day_once(spark, tmp_dir):
     rows = [(1, "/logs/s/a.log", "2026-10-01 10:00:00", "1.1.1.1 x"),
             (1, "/logs/s/a.log", "2026-10-03 10:00:00", "1.1.1.1 x"),
