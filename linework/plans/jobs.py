@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.operators import friends, logs, orders, recommend, traffic
+from linework.operators.score_blocks import recommendation_scores_in_blocks
 from linework.operators.indexing import number_rows
 from linework.operators.traffic import traffic_sort_order
 from linework.session import durable
@@ -148,7 +149,7 @@ def item_recommendation_job(interaction_lines: DataFrame, output_path: str,
                       quarantine_path)
     records = parse.interaction_records(lines)
     prefs = durable(recommend.user_item_preferences(records))
-    scores = recommend.recommendation_scores(prefs, durable(recommend.item_cooccurrence(prefs)))
+    scores = recommendation_scores_in_blocks(prefs, durable(recommend.item_cooccurrence(prefs)), k)
     result = durable(recommend.recommend_top_k(scores, k))
     write_recommendation_lists(result, output_path)
     return result

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.lines import parent_folder
 from linework.operators import friends, logs, orders, recommend, traffic
+from linework.operators.score_blocks import recommendation_scores_in_blocks
 from linework.operators.evaluate import holdout_evaluation
 from linework.operators.graph import communities
 from linework.plans import jobs
@@ -59,10 +60,10 @@ def _prefs(spark, tables_dir):
     return recommend.user_item_preferences(_interaction_records(spark, tables_dir))
 
 
-def _scored(spark, tables_dir):
+def _scored(spark, tables_dir, k=None):
     """Preferences and scores; preferences and co-occurrence are computed once and kept."""
     prefs = durable(_prefs(spark, tables_dir))
-    return prefs, recommend.recommendation_scores(prefs, durable(recommend.item_cooccurrence(prefs)))
+    return prefs, recommendation_scores_in_blocks(prefs, durable(recommend.item_cooccurrence(prefs)), k)
 
 
 # ---------------------------------------------------------------- the eight jobs
@@ -223,7 +224,7 @@ def recommendation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.recommendation_lists(recommend.recommend_top_k(_scored(spark, tables_dir)[1]))
+    return recommend.recommendation_lists(recommend.recommend_top_k(_scored(spark, tables_dir, k=10)[1]))
 
 
 def recommend_top_k_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
