@@ -480,7 +480,7 @@ def streaming_ip_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "stream-hourly")
     _await(streams.start_hourly_hits(_stream_source(spark, tables_dir, "access_lines"), f"{out}/table",
                                      f"{out}/checkpoint", CATCH_UP))
-    return streams.read_hourly_hits(spark, f"{out}/table", f"{out}/checkpoint")
+    return streams.read_hourly_hits(spark, f"{out}/table")
 
 
 def streaming_ip_hourly_hits_closed(spark: SparkSession, tables_dir: str) -> DataFrame:

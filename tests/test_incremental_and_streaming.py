@@ -191,7 +191,7 @@ def test_hourly_stream_emits_each_hour_once_across_restarts(spark, data_root, tm
     emitted = streams.read_closed_hourly_hits(spark, out)
     keys = emitted.groupBy("ip", "window_start").count()
     assert keys.where(F.col("count") > 1).count() == 0
-    got = _rows(streams.read_hourly_hits(spark, out, checkpoint))
+    got = _rows(streams.read_hourly_hits(spark, out))
     assert got == _rows(runs.streaming_ip_hourly_hits(spark, d))
 
 
@@ -260,6 +260,18 @@ def _run_file_by_file(spark, start, batches, folder):
             q.awaitTermination()
 
 
+def test_lines_of_files_far_behind_still_count(spark, tmp_dir):
+    # Made-up log lines, read in another order than they arrived.
+    rows = [(1, "15:10:00", "14:50"), (2, "12:00:00", "11:30"), (2, "12:00:00", "11:30"), (3, "12:10:00", "11:31"), (4, "14:00:01", "11:59")]
+    batches = [spark.createDataFrame([(i, "f", at, f"1.1.1.1 - - [01/Oct/2026:{stamp}:00 +0000] x")], "line_id long, log_file string, at string, line string")
+               .selectExpr("line_id", "log_file", "timestamp('2026-10-01 ' || at) AS ingested_at", "line") for i, at, stamp in rows]
+    _run_file_by_file(spark, streams.start_hourly_hits, batches, tmp_dir)
+    hours = lambda df: {r.window_start.hour: r.hits for r in df.collect()}
+    assert hours(streams.read_hourly_hits(spark, f"{tmp_dir}/out")) == {14: 1, 11: 2}
+    assert hours(streams.read_hour_corrections(spark, f"{tmp_dir}/out")) == {11: 2}
+    assert hours(streams.read_closed_hourly_hits(spark, f"{tmp_dir}/out")) == {}
+
+
 def test_hours_close_by_arrival_and_not_by_stamps(spark, tmp_dir):
     # Made-up log lines: (line_id, arrival, stamp); the third is stamped ahead of its arrival.
     def batch(*rows):
@@ -272,7 +284,7 @@ def test_hours_close_by_arrival_and_not_by_stamps(spark, tmp_dir):
                batch((7, "15:30:00", "15:30")), batch((8, "15:31:00", "15:31"))]
     _run_file_by_file(spark, streams.start_hourly_hits, batches, tmp_dir)
     closed = {r.window_start.hour: r.hits for r in streams.read_closed_hourly_hits(spark, f"{tmp_dir}/out").collect()}
-    every = {r.window_start.hour: r.hits for r in streams.read_hourly_hits(spark, f"{tmp_dir}/out", f"{tmp_dir}/checkpoint").collect()}
+    every = {r.window_start.hour: r.hits for r in streams.read_hourly_hits(spark, f"{tmp_dir}/out").collect()}
     assert closed == {10: 3}
     assert every == {10: 3, 12: 1, 13: 1, 15: 2}
 
