@@ -19,10 +19,21 @@ def _write_days(df: DataFrame, path: str, day_col: str) -> None:
        .partitionBy(day_col).parquet(path))
 
 
+def _replace_quarantine(parsed: DataFrame, path: str, *columns: str) -> None:
+    """Write the rejected lines of every delivered day; a day that has none any more gets an empty folder."""
+    spark, rejected = parsed.sparkSession, parse.quarantine(parsed, *columns, "day")
+    stale = {d.split("=", 1)[1] for d in list_subdirs(spark, path) if d.startswith("day=")}
+    if stale:
+        mended = parsed.groupBy("day").agg(F.count("reason").alias("rejects")).where("rejects = 0")
+        for row in mended.where(F.col("day").isin(sorted(stale))).collect():
+            rejected.where("false").drop("day").write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={row.day}")
+    _write_days(rejected, path, "day")
+
+
 def traffic_records_ingest(traffic_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Typed (record_id, phone, up, down, day) table and its quarantine, both partitioned by day folder."""
     parsed = parse.parse_traffic(traffic_lines.select("record_id", "source_file", "line"))
-    _write_days(parse.quarantine(parsed, "record_id", "source_file", "line", "day"), quarantine_path, "day")
+    _replace_quarantine(parsed, quarantine_path, "record_id", "source_file", "line")
     records = parse.valid(parsed).select("record_id", "phone", "up", "down", "day")
     _write_days(records, table_path, "day")
     return traffic_lines.sparkSession.read.schema(records.schema).parquet(table_path)

@@ -297,3 +297,17 @@ def test_each_date_is_emitted_once_across_restarts(spark, tmp_dir):
     emitted = sorted(r.date for r in spark.read.parquet(f"{tmp_dir}/out/dates").collect())
     assert emitted == ["2026-10-01", "2026-10-02", "2026-10-03"]
     assert _rows(streams.read_distinct_dates(spark, f"{tmp_dir}/out")) == [("2026-10-01", 1), ("2026-10-02", 6), ("2026-10-03", 7)]
+
+
+def test_a_corrected_record_leaves_the_quarantine(spark, tmp_dir):
+    from linework.plans.ingest import traffic_records_ingest
+
+    # Made-up records: the second is sent again in a readable form.
+    def deliver(*lines):
+        rows = spark.createDataFrame([(i, "traffic/20261001/a.dat", line) for i, line in enumerate(lines)], "record_id long, source_file string, line string")
+        return traffic_records_ingest(rows, f"{tmp_dir}/table", f"{tmp_dir}/rejected").count()
+
+    assert deliver("13300000001 1 2", "13300000001 one 2") == 1
+    assert spark.read.parquet(f"{tmp_dir}/rejected").count() == 1
+    assert deliver("13300000001 1 2", "13300000001 1 2") == 2
+    assert spark.read.parquet(f"{tmp_dir}/rejected/day=20261001").count() == 0
