@@ -24,15 +24,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_ids(docs: DataFrame, order: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``row_id``, which differs in every row and is never null.
+    """Add ``_row_id``, which differs in every row and is never null.
 
     It is the row's id where ids are unique; otherwise rows are numbered by ``order`` and staged,
     so that each keeps its number however often the result is read.
     """
     unclear = docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where(F.col(id_col).isNull() | (F.col("n") > 1))
     if unclear.isEmpty():
-        return docs.withColumn("row_id", F.col(id_col))
-    return staged(docs.orderBy(order, F.xxhash64(text)).withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
+        return docs.withColumn("_row_id", F.col(id_col))
+    return staged(docs.orderBy(order, F.xxhash64(text)).withColumn("_row_id", F.monotonically_increasing_id()), "numbered-rows")
 
 
 def map_columns(df: DataFrame, make: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:

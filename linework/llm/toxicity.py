@@ -176,8 +176,8 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = 4000, id_col:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` (``doc_id`` unless given) of every row and its ``score``, from its whole text.
+def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None, out: str = "score") -> DataFrame:
+    """The columns ``keep`` (``doc_id`` unless given) of every row and its score as ``out``, from its whole text.
 
     Null and empty texts have no evidence and get the score of a text without strong words.
     """
@@ -185,4 +185,4 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list
     keep = keep or ["doc_id"]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return map_columns(docs.select(*keep, F.col(text).alias("_text")), lambda: lambda *columns: dict(zip(keep, columns)) | {
-        "score": source.value.score(columns[-1].to_pylist())}, f"{schema}, score double")
+        out: source.value.score(columns[-1].to_pylist())}, f"{schema}, {out} double")

@@ -29,3 +29,10 @@ def test_near_copies_without_ids(spark):
 def test_passages_go_from_rows_that_share_an_id_or_have_none(spark):
     rows = [(1, "a " + PASSAGE), (1, "b " + PASSAGE), (None, "c " + PASSAGE), (None, "d"), (1, "e")]
     assert run(spark, corpus.drop_repeated_passages, rows) == sorted([(1, "a"), (1, "b"), (None, "c"), (None, "d"), (1, "e")], key=str)
+
+
+def test_extra_columns_keep_their_values(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(40).selectExpr("*", "7 AS score", "8 AS left", "9 AS row_id")
+    for stage in (corpus.drop_toxic, corpus.drop_copies, corpus.drop_near_copies, corpus.drop_repeated_passages):
+        docs = stage(spark, docs, f"{data_root}/sf0.001").checkpoint()
+        assert {(r.score, r.left, r.row_id) for r in docs.collect()} == {(7, 8, 9)}
