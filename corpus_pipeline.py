@@ -19,30 +19,30 @@ from linework.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.7."""
     model = fit(docs, read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]))
-    return score_toxicity(docs, model, keep=docs.columns).where("score < 0.7").drop("score")
+    return score_toxicity(docs, model, keep=docs.columns, out="_toxicity").where("_toxicity < 0.7").drop("_toxicity")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, with an id if any has one."""
     rows = with_row_ids(docs, F.asc_nulls_first("doc_id"))
-    dropped = duplicate_groups(rows, id_col="row_id").where("NOT kept").select("row_id")
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    dropped = duplicate_groups(rows, id_col="_row_id").where("NOT kept").select("_row_id")
+    return rows.join(dropped, "_row_id", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles, with an id if any has one."""
     rows = with_row_ids(docs, F.asc_nulls_last("doc_id"))
-    dropped = near_duplicate_groups(rows, id_col="row_id").where("NOT kept").select("row_id")
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    dropped = near_duplicate_groups(rows, id_col="_row_id").where("NOT kept").select("_row_id")
+    return rows.join(dropped, "_row_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 50 words that occur more than once."""
     rows = with_row_ids(docs, F.asc_nulls_last("doc_id"))
-    left = remove_repeated_passages(rows, id_col="row_id").where("n_removed > 0").select("row_id", F.col("text").alias("left"))
-    text = F.coalesce("left", "text")
-    return (rows.join(left, "row_id", "left").withColumn("n_chars", F.when(F.col("left").isNull(), F.col("n_chars"))
-                                                         .otherwise(F.char_length("left").cast("long")))
+    left = remove_repeated_passages(rows, id_col="_row_id").where("n_removed > 0").select("_row_id", F.col("text").alias("_left"))
+    text = F.coalesce("_left", "text")
+    return (rows.join(left, "_row_id", "left").withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars"))
+                                                         .otherwise(F.char_length("_left").cast("long")))
             .withColumn("text", text).select(*docs.columns))
 
 
