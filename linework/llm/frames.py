@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -23,6 +24,20 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_by(df: DataFrame, key: str, buckets: int, name: str) -> DataFrame:
+    """Like :func:`staged`, in files bucketed by ``key``: joins and groups on it read them in place.
+
+    Every task writes a file for each bucket that it has rows of, so ``key`` should have few values in a task.
+    The catalog entry that tells Spark of the buckets is dropped at once; the files stay.
+    """
+    spark, table = df.sparkSession, f"linework_staged_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, key).option("path", scratch_path(spark, name)).saveAsTable(table)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def with_row_ids(docs: DataFrame, order: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``_row_id``, which differs in every row and is never null.
 
