@@ -24,7 +24,7 @@ from linework.llm.frames import map_columns, staged_by
 from linework.llm.vocabulary import read_json
 from linework.llm.words import text_blocks
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def _tokenizer(source: str):
@@ -104,7 +104,7 @@ def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
 
     def encoder():
         encode = _tokenizer(tokenizer.value).encode_batch_fast
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}
         current = [None]
 
         def answer(block, bucket, words):
@@ -116,10 +116,10 @@ def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
                 row = zlib.decompress(packed).split(b"\n")
                 fresh = [w for w in row if w not in known]
                 texts = [w.decode("utf-8", "surrogatepass") for w in fresh]
-                known.update(zip(fresh, (found.ids for found in encode(texts, add_special_tokens=False))))
+                known.update(zip(fresh, (np.array(e.ids, "<u4").tobytes() for e in encode(texts, add_special_tokens=False))))
                 found = [known[w] for w in row]
-                sizes.append(_squeeze(np.array([len(f) for f in found], np.uint32)))
-                ids.append(_squeeze(np.array([i for f in found for i in f], np.uint32)))
+                sizes.append(_squeeze(np.array([len(f) // 4 for f in found], np.uint32)))
+                ids.append(_squeeze(np.frombuffer(b"".join(found), "<u4")))
             return {"block": block, "bucket": bucket, "sizes": sizes, "word_ids": ids}
 
         return answer
