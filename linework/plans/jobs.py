@@ -19,7 +19,7 @@ from linework.session import durable
 from linework.sources import parse
 from linework.sources.textio import (
     escape_id,
-    read_keyed_numbers,
+    read_keyed_records,
     write_keyed_text,
     write_partitioned_text,
     write_sorted_lines,
@@ -183,7 +183,7 @@ def access_path_report_job(access: DataFrame, quarantine_path: str | None = None
 def compare_phone_totals(spark: SparkSession, before_path: str, after_path: str) -> DataFrame:
     """Two outputs of the phone totals job side by side, with the change of each phone's total."""
     values = ["up", "down", "total"]
-    before, after = (read_keyed_numbers(spark, path, "phone", [f"{v}_{when}" for v in values])
+    before, after = (read_keyed_records(spark, path, "phone string", ", ".join(f"{v}_{when} bigint" for v in values))
                      for path, when in ((before_path, "before"), (after_path, "after")))
     change = F.coalesce("total_after", F.lit(0)) - F.coalesce("total_before", F.lit(0))
     return before.join(after, "phone", "full").withColumn("change", change)

@@ -22,9 +22,8 @@ from linework.sources import parse
 from linework.sources.tables import read_table
 from linework.sources.textio import (
     escape_id,
-    read_keyed_text,
+    read_keyed_records,
     union_tagged_text,
-    unescape_id,
     write_keyed_text,
     write_sorted_lines,
 )
@@ -255,10 +254,7 @@ def scan_keyed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     cooc = recommend.item_cooccurrence(_prefs(spark, tables_dir))
     key = F.concat(escape_id("item_a"), F.lit(":"), escape_id("item_b"))
     write_keyed_text(cooc.withColumn("key", key), path, ["key"], ["n_users"])
-    kv = read_keyed_text(spark, path)
-    return kv.select(unescape_id(F.substring_index("key", ":", 1)).alias("item_a"),
-                     unescape_id(F.substring_index("key", ":", -1)).alias("item_b"),
-                     F.col("value").cast("bigint").alias("n_users"))
+    return read_keyed_records(spark, path, "item_a string, item_b string", "n_users bigint")
 
 
 def union_tagged_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

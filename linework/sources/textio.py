@@ -1,7 +1,7 @@
 """Readers and writers for delimited text folders.
 
-Text outputs are folders of part files written by Spark. Writers replace the folder and
-order lines by key across part files: a global ``orderBy`` range-partitions the rows, so part
+Text outputs are folders of part files written by Spark. Writers replace the folder once the new
+output is complete, so a run that fails leaves the earlier output as it was. They order lines by key across part files: a global ``orderBy`` range-partitions the rows, so part
 file i holds keys below those of part file i + 1 and the files concatenated in name order are
 sorted. Readers read every part file of a folder (files starting with '_' or '.' are skipped).
 
@@ -12,8 +12,11 @@ unchanged, and :func:`unescape_id` restores the exact text.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Characters percent-escaped inside ids of composite keys and lists, with their escapes.
 ID_ESCAPES = [("%", "%25"), ("+", "%2B"), (":", "%3A"), (",", "%2C"),
@@ -47,10 +50,36 @@ def _as_text(c) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
+def replace_text(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` as text to ``path``; an output that is there stays readable until the new one is complete.
+
+    The earlier output is then renamed to ``_<name>.before-<id>`` in the same parent folder, where it serves as a
+    backup until its owner removes it. If the write fails, ``path`` is unchanged.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        df.write.partitionBy(*partition_cols).text(path)
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex[:12]
+    beside = f"{parent}/_{name}" if parent or path.startswith("/") else f"_{name}"
+    new, before = f"{beside}.new-{run}", f"{beside}.before-{run}"
+    try:
+        df.write.partitionBy(*partition_cols).text(new)
+    except Exception:
+        remove_own_folder(spark, new)
+        raise
+    _rename(spark, path, before)
+    try:
+        _rename(spark, new, path)
+    except Exception:
+        _rename(spark, before, path)
+        raise
+
+
 def write_sorted_lines(df: DataFrame, path: str, line: Column, order) -> None:
     """Write one line per row, in ``order`` across part files, replacing ``path``."""
-    (df.orderBy(*order).select(line.alias("value"))
-       .write.mode("overwrite").text(path))
+    replace_text(df.orderBy(*order).select(line.alias("value")), path)
 
 
 def write_keyed_text(df: DataFrame, path: str, key_cols, value_cols, sep: str = "\t") -> None:
@@ -70,11 +99,21 @@ def read_keyed_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFram
                         F.regexp_extract("line", pattern, 2).alias("value"))
 
 
-def read_keyed_numbers(spark: SparkSession, path: str, key: str, values: list[str], sep: str = "\t") -> DataFrame:
-    """Lines of a key and several 64-bit numbers as typed columns; the key may hold the separator."""
+def read_keyed_records(spark: SparkSession, path: str, key: str, value: str, sep: str = "\t") -> DataFrame:
+    """Lines of a key and values as typed columns, by two schemas such as ``"item_a string, item_b string"``.
+
+    The line's last fields are the values; what stands before them is the key, which may hold ``sep``. A key of
+    several columns has them escaped and joined by colons; a key of one column is taken as it is. Empty fields
+    are null unless they are strings. A line with too few fields gives nulls only, and text that doesn't fit its type is an error.
+    """
+    keys, values = StructType.fromDDL(key).fields, StructType.fromDDL(value).fields
     pattern = "(?s)^(.*)" + f"{sep}([^{sep}]*)" * len(values) + "\\z"
-    numbers = [F.regexp_extract("line", pattern, i).cast("bigint").alias(v) for i, v in enumerate(values, 2)]
-    return scan_text_lines(spark, path).select(F.regexp_extract("line", pattern, 1).alias(key), *numbers)
+    whole = F.when(F.col("line").rlike(pattern), F.col("line"))
+    first = F.regexp_extract(whole, pattern, 1)
+    parts = [first] if len(keys) == 1 else [unescape_id(F.get(F.split(first, ":"), i)) for i in range(len(keys))]
+    parts += [F.regexp_extract(whole, pattern, i) for i in range(2, len(values) + 2)]
+    typed = [p if isinstance(f.dataType, StringType) else F.nullif(p, F.lit("")).cast(f.dataType) for p, f in zip(parts, keys + values)]
+    return scan_text_lines(spark, path).select(*(c.alias(f.name) for c, f in zip(typed, keys + values)))
 
 
 def write_partitioned_text(df: DataFrame, path: str, bucket_col: str, sort_col: str,
@@ -84,10 +123,8 @@ def write_partitioned_text(df: DataFrame, path: str, bucket_col: str, sort_col:
     A range partitioning on (bucket, sort key) gives each task a contiguous slice, so a large
     bucket is written by many tasks in order instead of by one.
     """
-    (df.repartitionByRange(bucket_col, sort_col)
-       .sortWithinPartitions(bucket_col, sort_col)
-       .select(bucket_col, line.alias("value"))
-       .write.mode("overwrite").partitionBy(bucket_col).text(path))
+    dealt = df.repartitionByRange(bucket_col, sort_col).sortWithinPartitions(bucket_col, sort_col)
+    replace_text(dealt.select(bucket_col, line.alias("value")), path, bucket_col)
 
 
 def union_tagged_text(spark: SparkSession, *paths: str) -> DataFrame:
@@ -131,3 +168,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs
+    p = paths.Path(source)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(p, paths.Path(target)):
+        raise OSError(f"cannot rename {source} to {target}")

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from linework.plans import jobs
 from linework.sources.textio import (
     escape_id,
+    read_keyed_records,
     read_keyed_text,
     scan_text_lines,
     unescape_id,
@@ -51,6 +53,45 @@ def test_overwrite_leaves_no_stale_files(spark, tmp_dir):
     assert len(scan_text_lines(spark, f"{tmp_dir}/out").collect()) == 3
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_dir, partitioned):
+    def write(rows, value):
+        rows = rows.select((F.col("id") % 3).cast("int").alias("bucket"), F.format_string("%03d", "id").alias("k"), value.alias("v"))
+        if partitioned:
+            write_partitioned_text(rows, f"{tmp_dir}/out", "bucket", "k", F.concat("k", F.lit(" "), "v"))
+        else:
+            write_keyed_text(rows, f"{tmp_dir}/out", ["k"], ["v"])
+
+    def lines():
+        return sorted(r.line for r in scan_text_lines(spark, f"{tmp_dir}/out").select("line").collect())
+
+    write(spark.range(100), F.lit("old"))
+    first = lines()
+    stops = F.when(F.col("id") == 90, F.raise_error(F.lit("stopped part way")).cast("string")).otherwise(F.lit("new"))
+    with pytest.raises(Exception, match="stopped part way"):
+        write(spark.range(0, 100, 1, 4), stops)
+    assert lines() == first and len(first) == 100
+    assert os.listdir(tmp_dir) == ["out"]
+
+    write(spark.range(1), F.lit("new"))
+    assert len(lines()) == 1 and lines()[0].endswith("new")
+    kept = [d for d in os.listdir(tmp_dir) if d.startswith("_out.before-")]
+    assert len(kept) == 1 and len(os.listdir(tmp_dir)) == 2
+
+
+def test_records_are_read_by_key_and_value_schemas(spark, tmp_dir):
+    rows = [("x:y", 7, 1.5, "ü"), ("100%\t", -1, None, ""), ("", 0, 2.0, "a b")]
+    df = spark.createDataFrame(rows, "name string, day int, price double, note string")
+    key = F.concat(escape_id("name"), F.lit(":"), F.col("day").cast("string"))
+    write_keyed_text(df.withColumn("key", key), f"{tmp_dir}/kv", ["key"], ["price", "note"])
+    back = read_keyed_records(spark, f"{tmp_dir}/kv", "name string, day int", "price double, note string")
+    assert back.dtypes == df.dtypes and set(map(tuple, back.collect())) == set(rows)
+
+    spark.createDataFrame([("a\tb\t1\t2",), ("short\t1",), ("",)], "value string").write.text(f"{tmp_dir}/raw")
+    raw = read_keyed_records(spark, f"{tmp_dir}/raw", "k string", "m bigint, n bigint").collect()
+    assert sorted(map(tuple, raw), key=str) == [("a\tb", 1, 2), (None, None, None), (None, None, None)]
+
+
 def test_bucket_folders_hold_only_their_phones_in_order(spark, tmp_dir):
     rows = [(b, f"1{b}{i:04d}", f"line{b}-{i:04d}") for b in range(5) for i in range(50, 0, -1)]
     df = spark.createDataFrame(rows, "bucket int, phone string, text string")
