@@ -3,8 +3,8 @@
 Documents with equal texts form a group that must stay in one shard. Every task starts from one
 partial partition per group (its bytes in one of ``k`` slots, the rest empty) and repeatedly
 combines the two partial partitions with the largest spread, the heavy slots of one onto the
-light slots of the other. The tasks' results, ``k`` sums each, are combined in the same way on
-the driver, whose work depends on the number of tasks and not on the data.
+light slots of the other. A task carries its result from batch to batch as one more partial
+partition. The tasks' results, ``k`` sums each, are combined in the same way on the driver, whose work depends on the number of tasks and not on the data.
 """
 
 from __future__ import annotations
@@ -71,27 +71,28 @@ def balanced_shards(docs: DataFrame, n_shards: int = 8, id_col: str = "doc_id",
 
     def packer():
         task = TaskContext.get().partitionId()
-        runs = iter(range(1 << 31))
+        carried = [0] * n_shards
 
         def assign(contents, weights):
             w = weights.to_pylist()
-            slots = difference([[x] + [0] * (n_shards - 1) for x in w])
-            n = len(w)
-            return {"content": contents, "task": [task] * n, "run": [next(runs)] * n,
-                    "part": [s[0] for s in slots], "weight": w}
+            *slots, own = difference([*([x] + [0] * (n_shards - 1) for x in w), carried])
+            part = [own.index(s[0]) for s in slots]
+            for p, x in zip(part, w):
+                carried[p] += x
+            return {"content": contents, "task": [task] * len(w), "part": part, "weight": w}
 
         return assign
 
     groups = rows.groupBy("content").agg(F.sum("size").alias("weight"))
-    parts = staged(map_columns(groups, packer, "content binary, task int, run int, part int, weight long"), "shard-groups")
-    sums: dict[tuple[int, int], list[int]] = {}
-    for r in parts.groupBy("task", "run", "part").agg(F.sum("weight").alias("weight")).collect():
-        sums.setdefault((r.task, r.run), [0] * n_shards)[r.part] = r.weight
-    keys = sorted(sums)
-    slots = difference([sums[k] for k in keys]) if keys else []
+    parts = staged(map_columns(groups, packer, "content binary, task int, part int, weight long"), "shard-groups")
+    sums: dict[int, list[int]] = {}
+    for r in parts.groupBy("task", "part").agg(F.sum("weight").alias("weight")).collect():
+        sums.setdefault(r.task, [0] * n_shards)[r.part] = r.weight
+    tasks = sorted(sums)
+    slots = difference([sums[t] for t in tasks]) if tasks else []
     mapping = docs.sparkSession.createDataFrame(
-        [(*k, j, shard) for k, s in zip(keys, slots) for j, shard in enumerate(s)], "task int, run int, part int, shard int")
-    placed = parts.join(F.broadcast(mapping), ["task", "run", "part"]).select("content", "shard")
+        [(t, j, shard) for t, s in zip(tasks, slots) for j, shard in enumerate(s)], "task int, part int, shard int")
+    placed = parts.join(F.broadcast(mapping), ["task", "part"]).select("content", "shard")
     return number_slots(staged(rows.join(placed, "content").drop("content"), "shard-rows"), id_col)
 
 

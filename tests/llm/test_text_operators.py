@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linework.llm import chat
 from linework.llm.bpe_codec import encode_documents
@@ -133,6 +134,15 @@ def test_shards_are_even_and_keep_groups(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_equal_bytes_over_many_tasks_and_batches(spark):
+    text = F.concat(F.col("id").cast("string"), F.repeat(F.lit("é"), (F.col("id") * 7919 % 211).cast("int")))
+    many = spark.range(120_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    sizes = balanced_shards(many, 8).groupBy("shard").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+    assert len(sizes) == 8 and sum(r.n for r in sizes) == 120_000 and all(r.last == r.n - 1 for r in sizes)
+    assert sum(r.bytes for r in sizes) == many.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    assert max(r.bytes for r in sizes) - min(r.bytes for r in sizes) <= 500
+
+
 def test_differencing_balances_better_than_its_parts():
     weights = [int(x) for x in RNG.integers(1, 1000, 200)]
     sums = [0] * 8
