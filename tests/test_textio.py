@@ -110,3 +110,10 @@ def test_sort_job_files_follow_position(spark, tmp_dir):
     assert _read_lines_in_file_order(f"{tmp_dir}/sorted") == expected
     positions = sorted(r[0] for r in result.select("position").collect())
     assert positions == list(range(1, 400))
+
+
+def test_compressed_text_reads_like_plain_text(spark, tmp_dir):
+    rows = spark.createDataFrame([(f"k{i:04d}", i) for i in range(500)], "key string, n long")
+    write_keyed_text(rows, f"{tmp_dir}/packed", ["key"], ["n"], compression="gzip")
+    assert sorted(map(tuple, read_keyed_records(spark, f"{tmp_dir}/packed", "key string", "n long").collect())) == sorted(map(tuple, rows.collect()))
+    assert all(f.endswith(".gz") for f in os.listdir(f"{tmp_dir}/packed") if f.startswith("part-"))
