@@ -22,6 +22,8 @@ from linework.llm.words import split_words, text_blocks
 ORDER = 8
 DISCOUNT = 2
 STRONGEST = 3
+# Text scored at once; a task needs about a hundred times as much memory for it.
+SCORED_BYTES = 1 << 18
 
 
 def _grams(texts: list[bytes]):
@@ -82,7 +84,7 @@ class Model:
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Each text's strongest words' evidence, falling, 0 where words are missing."""
         out = np.zeros((len(texts), STRONGEST))
-        for at, run in text_blocks(texts):
+        for at, run in text_blocks(texts, SCORED_BYTES):
             block, grams = _grams(run)
             if not len(block.starts):
                 continue
