@@ -25,6 +25,8 @@ from linework.llm.vocabulary import read_json
 from linework.llm.words import text_blocks
 
 BLOCK_BYTES = 6 << 20
+# Encoded words that a task remembers; then it starts anew, so that its memory doesn't grow with the corpus.
+KNOWN_WORDS = 100_000
 
 
 def _tokenizer(source: str):
@@ -100,7 +102,7 @@ def word_blocks(docs: DataFrame, id_col: str, buckets: int, block_bytes: int = B
 
 
 def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
-    """Encode each distinct word once; give every block the ids of its words, bucket by bucket."""
+    """Encode each distinct word once, or again after many others; give every block the ids of its words, bucket by bucket."""
 
     def encoder():
         encode = _tokenizer(tokenizer.value).encode_batch_fast
@@ -110,7 +112,7 @@ def encode_words(blocks: DataFrame, tokenizer, buckets: int) -> DataFrame:
         def answer(block, bucket, words):
             sizes, ids = [], []
             for b, packed in zip(bucket.to_pylist(), words.to_pylist()):
-                if b != current[0]:
+                if b != current[0] or len(known) > KNOWN_WORDS:
                     known.clear()
                     current[0] = b
                 row = zlib.decompress(packed).split(b"\n")
