@@ -4,9 +4,11 @@ Documents whose sets of word shingles have a Jaccard similarity of at least ``si
 linked, and groups are what links connect. Documents with equal sets are one class from the
 start. Classes that share a band are candidates. To avoid all pairs of a large group, members of
 a band are first compared with the band's least member, its leader; what that already connects
-needs no further comparison. Of the others, those are compared that can still be linked: with the
-rarest shingles first, similar sets must share one of their first few, and enough behind it. So no
-link is lost, and a group of texts that each differ in their own way gives few pairs. Such
+needs no further comparison. If a band is not all connected, its members also meet the most typical
+of them, whose shingles are the most used: texts that each depart from one original in their own way
+are closer to what is nearest to the original than to each other. Of the others, those are compared
+that can still be linked: with the rarest shingles first, similar sets must share one of their first
+few, and enough behind it. So no link is lost, and a large group gives few pairs. Such
 candidates pass if their signatures agree often enough, and every link is checked on full sets.
 """
 
@@ -120,13 +122,12 @@ def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return map_columns(with_texts.select("u", "v", "left", "right"), make, f"u {kind}, v {kind}, linked boolean")
 
 
-def _crossing(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (u, v) of ``members`` with different roots that can still be similar, by their rarest shingles.
+def _first_shingles(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, size, typical, term, place): the shingles by which a member can meet a similar one.
 
-    Every set is ordered by how many members use a shingle, rarest first. A set of ``size`` shingles must share
-    one of its first ``spare`` with a similar one. If the first that two sets share stands at ``place`` in one of
-    them, counted from 0, they share no more than what stands from there on, so most pairs fall away in
-    the join itself. ``members`` has id, root and ``apart``; a pair needs at least one member that is apart.
+    Every set is ordered by how many members use a shingle, rarest first; ``place`` counts from 0. A set of
+    ``size`` shingles must share one of its first few with a similar one, and only these are returned.
+    ``typical`` is higher for members whose shingles more others use.
     """
 
     def make():
@@ -137,10 +138,30 @@ def _crossing(members: DataFrame, texts: DataFrame, width: int, percent: int) ->
     used = sets.select("id", F.size("terms").alias("size"), F.explode("terms").alias("term"))
     uses = used.groupBy("term").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("uses", F.lit(1)), "term")) - 1
-    first = (used.join(uses, "term", "left").withColumn("place", place)
+    typical = F.avg(F.log(F.coalesce("uses", F.lit(1)))).over(Window.partitionBy("id"))
+    first = (used.join(uses, "term", "left").withColumn("place", place).withColumn("typical", typical)
              .where(F.col("uses").isNotNull() & (100 * (F.col("size") - F.col("place")) >= percent * F.col("size")))
-             .select("id", "size", "term", "place"))
-    first = staged(first.join(members, "id"), "first-shingles")
+             .select("id", "size", "typical", "term", "place"))
+    return staged(first, "first-shingles")
+
+
+def _typical_pairs(members: DataFrame, first: DataFrame, banded: DataFrame) -> DataFrame:
+    """Pairs (u, v) of every member with the most typical one of each of its bands, if their roots differ."""
+    known = members.join(first.groupBy("id").agg(F.first("typical").alias("typical")), "id")
+    met = banded.join(known, "id").select("band", "id", "root", "typical")
+    best = met.groupBy("band").agg(F.max(F.struct("typical", "id", "root")).alias("best"))
+    return (met.join(best, "band").where(F.col("root") != F.col("best.root"))
+            .select(F.col("id").alias("u"), F.col("best.id").alias("v")).distinct())
+
+
+def _crossing(members: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Pairs (u, v) of ``members`` with different roots that can still be similar, by their rarest shingles.
+
+    If the first shingle that two sets share stands at ``place`` in one of them, they share no more than what
+    stands from there on, so most pairs fall away in the join itself. ``members`` has id, root and ``apart``; a
+    pair needs at least one member that is apart.
+    """
+    first = first.join(members, "id")
     other = first.where("apart").select("term", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "place")))
     shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     possible = 100 * shared >= percent * (F.col("size") + F.col("other_size") - shared)
@@ -178,7 +199,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     mixed = rooted.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.max("apart").alias("any")).where("any AND n > 1").select("v")
     open_members = staged(rooted.join(mixed, "v", "left_semi").groupBy(F.col("u").alias("id")).agg(F.first("root").alias("root"), F.max("apart").alias("apart")),
                           "open-members")
-    crossing = _crossing(open_members, texts, width, percent)
+    first = _first_shingles(open_members, texts, width, percent)
+    typical = _linked(_typical_pairs(open_members, first, banded), texts, width, percent).where("linked").select("u", "v")
+    roots = connected_components(roots.union(typical))
+    still_open = staged(open_members.join(roots.withColumnRenamed("u", "id"), "id", "left").select("id", F.coalesce("v", "id").alias("root"), "apart"),
+                        "open-members")
+    crossing = _crossing(still_open, first, percent)
     looks = classes.select("id", F.struct("n_shingles", "sketch").alias("look"))
     alike = (crossing.join(looks.select(F.col("id").alias("u"), F.col("look").alias("one")), "u")
              .join(looks.select(F.col("id").alias("v"), F.col("look").alias("other")), "v")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linework.llm import chat
+from linework.llm import chat, near_duplicates
 from linework.llm.bpe_codec import encode_documents
 from linework.llm.components import connected_components
 from linework.llm.exact_duplicates import chunk_digests, duplicate_groups
@@ -101,6 +101,28 @@ def test_near_duplicates_around_the_limit(spark):
     assert {i: r.component_id for i, r in by_id(near_duplicate_groups(docs)).items()} == dict(enumerate(group))
 
 
+def test_copies_of_one_original_give_few_pairs(spark, monkeypatch):
+    # Made-up copies, each with its own changes: they are similar to the original, whose id is the largest, but not to each other.
+    base, n = [f"word{i * i % 211}" for i in range(200)], 80
+    texts = []
+    for i in range(n):
+        words = list(base)
+        for at in np.random.default_rng(i).choice(np.arange(5, 195, 10), 4, replace=False):
+            words[at] = f"new{i}of{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(base)])), "doc_id long, text string")
+    crossing, found = near_duplicates._crossing, []
+
+    def counted(*args):
+        pairs = crossing(*args)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_crossing", counted)
+    assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {0}
+    assert found[0] < n
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 100).selectExpr("id AS u", "id - 1 AS v")
     assert {(r.u, r.v) for r in connected_components(edges).collect()} == {(i, 0) for i in range(1, 100)}
