@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from linework.functions.lines import bracket_event_time, strip_cr
 from linework.plans import runs
 
 PLAIN_QUERIES = [
@@ -44,3 +46,10 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, data_root, name):
 def test_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(runs.ip_daily_hits(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+
+
+def test_time_stamps_take_one_regular_expression(spark):
+    lines = spark.createDataFrame([("a [10/oct/2023:13:55:36 -0700] x",), ("a [30/Feb/2023:13:55:36 -0700]",), ("a [10/Oct/2023]",), (None,)], "line string")
+    read = lines.select(F.unix_seconds(bracket_event_time(strip_cr("line"))).alias("at"))
+    assert [r.at for r in read.collect()] == [1696971336, None, None, None]
+    assert read._jdf.queryExecution().optimizedPlan().toString().lower().count("regexp") <= 1
