@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.pair_blocks import count_pairs_in_blocks
 from linework.operators.skew import pairs_within_groups
+from linework.session import stored
 
 
 def friend_edges(lists: DataFrame) -> DataFrame:
@@ -55,9 +57,11 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
 
 
 def mutual_friend_pair_counts(edges: DataFrame) -> DataFrame:
-    """(person_a, person_b, common): how many friends each pair both list, without the lists."""
-    return (shared_friend_pairs(edges)
-            .groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("common")))
+    """(person_a, person_b, common): how many friends each pair both list, without the lists.
+
+    Pairs are counted where they are made, in blocks of people.
+    """
+    return count_pairs_in_blocks(stored(edges, "friend-edges"), "friend", "person", ("person_a", "person_b", "common")).where("person_a < person_b")
 
 
 def mutual_friends_all_pairs(edges: DataFrame) -> DataFrame:

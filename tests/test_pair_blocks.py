@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from linework.operators import recommend
+from linework.operators.friends import friend_suggestions, mutual_friend_pair_counts
 from linework.operators.pair_blocks import count_pairs_in_blocks
 from linework.operators.score_blocks import scores_from_preferences
 from linework.streaming import streams
@@ -92,3 +93,11 @@ def test_refreshed_lists_of_changed_users(behaviour, spark):
     got = {(r.user_id, r.item_id): r.score for r in streams.refreshed_lists(df, changed, k=4).collect()}
     touched = {user for user, item in prefs if ("heavy", item) in prefs}
     assert got == {key: n for key, n in _best(_scores(prefs), 4).items() if key[0] in touched}
+
+
+def test_mutual_friends_are_counted_where_their_pairs_are_made(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y"), ("b", "y"), ("b", "a"), ("c", "x")], "person string, friend string")
+    counts = mutual_friend_pair_counts(edges)
+    assert sorted(map(tuple, counts.collect())) == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
+    assert "hashpartitioning(person_a" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, friend_suggestions(edges, k=1).collect())) == [("a", 1, "b", 2), ("b", 1, "c", 1), ("c", 1, "a", 1)]
