@@ -116,13 +116,13 @@ def friend_degrees(lists: DataFrame, edges: DataFrame) -> DataFrame:
 def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """(person, rank, candidate, common): up to ``k`` people each person does not list yet.
 
-    Candidates share at least one listed friend; they rank by shared friends, then id.
+    Candidates share at least one listed friend; they rank by shared friends, then id. Whoever lists n people
+    has the ``k`` best others among the n + ``k`` with most shared friends, so no more are kept of each.
     """
-    counts = mutual_friend_pair_counts(edges)
-    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
-                         "common").unionByName(
-        counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"),
-                      "common"))
+    edges = stored(edges, "friend-edges")
+    enough = edges.groupBy("person").agg((F.count(F.lit(1)) + k).alias("enough"))
+    both = count_pairs_in_blocks(edges.join(enough, "person"), "friend", "person", ("person", "candidate", "common"),
+                                 best="enough").where("person != candidate")
     listed = edges.select("person", F.col("friend").alias("candidate"))
     fresh = both.join(listed, ["person", "candidate"], "left_anti")
     w = Window.partitionBy("person").orderBy(F.desc("common"), F.asc("candidate"))

@@ -95,6 +95,13 @@ def test_refreshed_lists_of_changed_users(behaviour, spark):
     assert got == {key: n for key, n in _best(_scores(prefs), 4).items() if key[0] in touched}
 
 
+def test_each_member_keeps_its_own_number_of_counts(spark):
+    rows = [(g, m, {"a": 1, "b": 3, "c": 0, "d": 2}[m]) for g, members in (("x", "abcd"), ("y", "abd"), ("z", "ad")) for m in members]
+    df = spark.createDataFrame(rows, "g string, m string, most int")
+    got = count_pairs_in_blocks(df, "g", "m", ("one", "other", "n"), pairs_per_block=9, best="most").where("one != other").collect()
+    assert sorted(map(tuple, got)) == [("a", "d", 3), ("b", "a", 2), ("b", "c", 1), ("b", "d", 2), ("d", "a", 3), ("d", "b", 2)]
+
+
 def test_mutual_friends_are_counted_where_their_pairs_are_made(spark):
     edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y"), ("b", "y"), ("b", "a"), ("c", "x")], "person string, friend string")
     counts = mutual_friend_pair_counts(edges)
