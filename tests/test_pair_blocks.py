@@ -87,6 +87,32 @@ def test_scores_of_preferences(behaviour, monkeypatch):
         assert _found(scores_from_preferences(df, k=4, unseen=True)) == _best(unseen, 4)
 
 
+def test_users_with_many_items_are_kept_as_lists(behaviour, monkeypatch):
+    from linework.operators import score_blocks
+
+    prefs, df = behaviour
+    kept = {}
+
+    def noted(frame, name, store=score_blocks.stored):
+        kept[name] = store(frame, name)
+        return kept[name]
+
+    monkeypatch.setattr(score_blocks, "ITEMS_IN_PAIRS", 8)
+    monkeypatch.setattr(score_blocks, "stored", noted)
+    want = _scores(prefs)
+    assert _found(score_blocks.scores_from_preferences(df)) == want
+    assert kept["cooccurrence"].count() < len(_counts(prefs)) / 2
+    assert _found(score_blocks.scores_from_preferences(df, k=4)) == _best(want, 4)
+    unseen = {key: n for key, n in want.items() if n > 0 and key not in prefs}
+    monkeypatch.setattr(score_blocks, "COUNTS_PER_COLUMN", 100)
+    assert _found(score_blocks.scores_from_preferences(df, k=4, unseen=True)) == _best(unseen, 4)
+
+
+def test_scores_are_not_shuffled_to_name_their_items(behaviour):
+    plan = scores_from_preferences(behaviour[1])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_refreshed_lists_of_changed_users(behaviour, spark):
     prefs, df = behaviour
     changed = spark.createDataFrame([("heavy",)], "user_id string")
