@@ -165,3 +165,18 @@ def test_learned_recommendations_recover_held_out_items(spark):
     for r in recs:
         ranks.setdefault(r["user_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in ranks.values())
+
+
+def test_best_items_of_factors_match_all_products(spark, monkeypatch):
+    import numpy as np
+
+    from linework.operators import factor
+
+    rng = np.random.default_rng(1)
+    users, items = rng.random((30, 4)), rng.random((50, 4)) * rng.random((50, 1)) ** 3
+    frames = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id int, features array<float>") for x in (users, items)]
+    for name, size in (("ITEMS_AT_ONCE", 7), ("USERS_AT_ONCE", 4), ("ITEMS_PER_BLOCK", 20), ("USERS_PER_BLOCK", 20)):
+        monkeypatch.setattr(factor, name, size)
+    got = {(r["u"], r["rank"]): r["i"] for r in factor.best_items(*frames, k=5).collect()}
+    best = np.argsort(-(users @ items.T), axis=1)[:, :5]
+    assert got == {(u, place + 1): int(i) for u, row in enumerate(best) for place, i in enumerate(row)}
