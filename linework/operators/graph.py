@@ -13,7 +13,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.session import durable
+from linework.operators.indexing import dense_ids
+from linework.plans.ledger import open_ledger
+from linework.session import durable, scratch_path, stored
 
 
 def graph_nodes(lists: DataFrame, edges: DataFrame) -> DataFrame:
@@ -57,37 +59,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              checkpoint_every: int = 1) -> DataFrame:
     """(node, rank): the PageRank vector (sum 1), dangling rank spread over all nodes.
 
-    Iterates until no node's rank changes by more than ``tol`` relative to its value. Each
-    round's ranks are cached; every ``checkpoint_every`` rounds they are checkpointed, which
-    bounds the lineage a lost executor has to replay.
+    Iterates until no node's rank changes by more than ``tol`` relative to its value. Links are kept with
+    numbers for nodes, in files bucketed by source, and each round reads them in place; only ranks and their
+    sums for each target are exchanged. Each round's ranks are cached; every ``checkpoint_every`` rounds they are
+    written to the checkpoint folder, which bounds the lineage a lost executor has to replay.
     """
-    nodes = durable(nodes.select("node"))
-    n = nodes.count()
-    out = edges.groupBy(F.col("person").alias("node")).agg(F.count(F.lit(1)).alias("out"))
-    links = durable(edges.join(out.withColumnRenamed("node", "person"), "person")
-                    .select(F.col("person").alias("src"), F.col("friend").alias("dst"),
-                            (F.lit(1.0) / F.col("out")).alias("w")))
-    state = durable(nodes.join(out, "node", "left")
-                    .select("node", F.coalesce("out", F.lit(0)).alias("out"),
-                            F.lit(1.0 / n).alias("rank")))
-    dangling = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for step in count():
-        contrib = (links.join(state.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (state.join(contrib, "node", "left")
-               .select("node", "out",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("old")))
-        new = durable(new) if step % checkpoint_every == checkpoint_every - 1 else new.cache()
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("dangling")).first()
-        dangling = stats["dangling"] or 0.0
-        state.unpersist()
-        state = new.drop("old")
-        if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return state.select("node", "rank")
+    ids = stored(dense_ids(nodes, "node", "id"), "node-numbers")
+    n = ids.count()
+    source, target = (ids.select(F.col("node").alias(c), F.col("id").alias(i)) for c, i in (("person", "src"), ("friend", "dst")))
+    numbered = edges.join(source, "person").join(target, "friend").select("src", "dst")
+    with open_ledger(ids.sparkSession, scratch_path(ids.sparkSession, "links"), numbered.schema, "src") as ledger:
+        links = ledger.add(numbered, "all")
+        out = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("out"))
+        state = stored(ids.join(out, "id", "left").select("id", F.coalesce("out", F.lit(0)).alias("out"), F.lit(1.0 / n if n else 0.0).alias("rank")), "ranks")
+        dangling = state.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
+        for step in count():
+            shares = state.where("out > 0").select(F.col("id").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
+            contrib = links.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("c"))
+            base = (1.0 - damping) / max(n, 1) + damping * dangling / max(n, 1)
+            new = (state.join(contrib, "id", "left")
+                   .select("id", "out",
+                           (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+                           F.col("rank").alias("old")))
+            new = stored(new, "ranks") if step % checkpoint_every == checkpoint_every - 1 else new.cache()
+            stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+                            F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("dangling")).first()
+            dangling = stats["dangling"] or 0.0
+            state.unpersist()
+            state = new.drop("old")
+            if stats["delta"] is None or stats["delta"] < tol:
+                break
+        return stored(state.join(ids, "id").select("node", "rank"), "ranks")
 
 
 def hop_distances(nodes: DataFrame, edges: DataFrame, seed: str) -> DataFrame:

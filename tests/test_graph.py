@@ -106,3 +106,25 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.range(2002).selectExpr("lpad(id, 5, '0') AS node")
     sizes = {(r.component, r["size"]) for r in connected_components(nodes, edges).collect()}
     assert sizes == {("00000", 2001), ("02001", 1)}
+
+
+def test_pagerank_reads_links_in_place(spark, monkeypatch):
+    from linework.operators import graph
+
+    plans = []
+
+    def noted(frame, name, store=graph.stored):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(frame, name)
+
+    monkeypatch.setattr(graph, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+        edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "person string, friend string")
+        assert pagerank(nodes, edges, tol=0.5).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rounds = [plan for plan in plans if "hashpartitioning(src" in plan]
+    assert rounds and all(plan.count("hashpartitioning(src") == 1 for plan in rounds)
