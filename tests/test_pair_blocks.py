@@ -108,6 +108,22 @@ def test_users_with_many_items_are_kept_as_lists(behaviour, monkeypatch):
     assert _found(score_blocks.scores_from_preferences(df, k=4, unseen=True)) == _best(unseen, 4)
 
 
+def test_best_scores_keep_lists_instead_of_counts(behaviour, monkeypatch):
+    from linework.operators import best_scores, score_blocks
+
+    prefs, df = behaviour
+    kept, want = [], _scores(prefs)
+    unseen = {key: n for key, n in want.items() if n > 0 and key not in prefs}
+    for module in (best_scores, score_blocks):
+        monkeypatch.setattr(module, "stored", lambda frame, name, store=module.stored: kept.append(store(frame, name)) or kept[-1])
+    for sizes in ({}, {"LONG_LIST": 8, "POPULAR": 6}, {"ITEMS_PER_BLOCK": 200, "PREFS_PER_ROW": 150, "ITEMS_AT_ONCE": 20, "LONG_LIST": 5, "POPULAR": 4}):
+        for name, size in sizes.items():
+            monkeypatch.setattr(best_scores, name, size)
+        assert _found(scores_from_preferences(df, k=4)) == _best(want, 4)
+        assert _found(scores_from_preferences(df, k=4, unseen=True)) == _best(unseen, 4)
+    assert max(frame.count() for frame in kept) <= len(prefs)
+
+
 def test_scores_are_not_shuffled_to_name_their_items(behaviour):
     plan = scores_from_preferences(behaviour[1])._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
