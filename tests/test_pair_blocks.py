@@ -68,6 +68,16 @@ def test_pair_counts(behaviour, pairs_per_block):
         pair: n for pair, n in want.items() if pair[0] < "i2"}
 
 
+def test_long_lists_are_sent_to_few_blocks(behaviour, spark, monkeypatch):
+    from linework.operators import pair_blocks
+
+    monkeypatch.setattr(pair_blocks, "BLOCKS_PER_CORE", 1)
+    prefs, df = behaviour
+    counts = count_pairs_in_blocks(df, "user_id", "item_id", ("a", "b", "n"), pairs_per_block=1)
+    assert _found(counts) == _counts(prefs)
+    assert f", {spark.sparkContext.defaultParallelism})" in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_pairs_are_not_shuffled(behaviour):
     plan = recommend.item_cooccurrence(behaviour[1])._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(item_a" not in plan
